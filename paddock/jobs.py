@@ -136,8 +136,8 @@ def weather_summary(spark, data_dir):
 # Championship and drivers -------------------------------------------------
 
 def championship_standings(spark, data_dir):
-    return championship.championship_standings(
-        laps_with_positions(spark, data_dir))
+    return championship.championship_from_feed(
+        *_t(spark, data_dir, "laps", "positions", "sessions"))
 
 
 def season_extract(spark, data_dir):

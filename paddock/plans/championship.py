@@ -9,6 +9,7 @@ from paddock.functions import map_values, strip_text
 from paddock.operators import (
     complete_batches, count_when, first_row, last_non_null,
 )
+from paddock.plans.curated import latest_positions
 from paddock.plans.feed import RACE, YEARS, sessions_where, unique
 
 # Points for finishing positions 1 to 10 in a race; any other scores 0.
@@ -36,6 +37,34 @@ def championship_standings(laps_with_positions: DataFrame,
                      "driver_number"))
 
 
+def championship_from_feed(laps: DataFrame, positions: DataFrame,
+                           sessions: DataFrame,
+                           points=RACE_POINTS) -> DataFrame:
+    """The same standings as ``championship_standings`` over
+    ``laps_with_positions``, planned for scale.
+
+    Every lap of a car carries that car's final position, so the last
+    non-null position by lap is the final position of any car with a race
+    lap.  Laps are therefore reduced to the distinct cars of each race
+    (map-side) before the final positions are joined, instead of joining
+    the positions to every lap.
+    """
+    races = sessions_where(sessions, names=(RACE,), year_max=2025)
+    cars = (laps.select("session_key", "driver_number")
+            .join(races.select("session_key"), "session_key", "left_semi")
+            .distinct())
+    final = latest_positions(positions, races).select(
+        "session_key", "driver_number", "position")
+    finish = (cars.join(final, ["session_key", "driver_number"], "left")
+              .join(races.select("session_key", "year"), "session_key"))
+    scored = finish.withColumn(
+        "points", map_values("position", points, 0).cast("bigint"))
+    return (scored.groupBy("year", "driver_number")
+            .agg(F.sum("points").cast("bigint").alias("points"))
+            .orderBy(F.asc_nulls_last("year"), F.desc("points"),
+                     "driver_number"))
+
+
 def season_extract(standings: DataFrame, years=YEARS) -> DataFrame:
     """Standings of the given seasons with ``season`` renamed ``year``."""
     return (standings.filter(F.col("season").isin(list(years)))
@@ -149,7 +178,8 @@ def drivers_by_country(profiles: DataFrame, k: int | None = None
 
 
 __all__ = [
-    "RACE_POINTS", "championship_standings", "season_extract",
+    "RACE_POINTS", "championship_standings", "championship_from_feed",
+    "season_extract",
     "season_final_standings", "season_roster", "wins_podiums",
     "driver_profiles", "top_teams_by_wins", "drivers_by_country",
     "last_race_per_year", "first_race_per_year",

@@ -87,7 +87,8 @@ def latest_positions(positions: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     kept = kept_sessions(sessions).select("session_key", "session_name",
                                           "year")
-    p = (positions.distinct()
+    # Exact copies cannot change a maximum, so no de-duplication shuffle.
+    p = (positions
          .withColumn("ts", parse_instant("date"))
          .filter(F.col("ts").isNotNull())
          .join(kept.select("session_key"), "session_key", "left_semi"))

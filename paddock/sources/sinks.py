@@ -125,7 +125,7 @@ def merge_into(updates: DataFrame, path: str, keys: list[str],
                       .select("_row.*").drop("_rank"))
         else:
             raise ValueError(f"unknown merge mode {mode!r}")
-        merged = merged.checkpoint(eager=True)
+        merged = merged.select(*new.columns).checkpoint(eager=True)
     (merged.repartition(BUCKET, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
