@@ -184,6 +184,10 @@ def ingest_session_results(spark, data_dir):
                                              "api_responses"))
 
 
+def quarantined_responses(spark, data_dir):
+    return ingest.quarantined_responses(*_t(spark, data_dir, "api_responses"))
+
+
 def complete_driver_batches(spark, data_dir):
     return ingest.complete_driver_batches(*_t(spark, data_dir, "drivers"))
 
