@@ -18,7 +18,7 @@ RECORD_FIELDS = [f.name for f in RESULT_RECORD.fields]
 
 def classify_responses(responses: DataFrame,
                        endpoint: str = RESULT_ENDPOINT) -> DataFrame:
-    """Each response of ``endpoint`` with its parsed records and a verdict.
+    """Each response of ``endpoint`` with its parsed records and whether it is usable.
 
     A response is good when its status is 200 and its body is valid JSON
     that is a list of objects or a single object holding ``driver_number``.
