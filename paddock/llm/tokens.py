@@ -28,6 +28,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes | None] = {}
+        self._line_end = self._direct(["\n"])[0]
         self.size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -52,19 +53,20 @@ class WordEncoder:
         """Ids of pieces that start at a space; None where white space beside
         that space could belong to a longer token."""
         pieces = {p for p in pieces if p not in self._ids}
+        unclear = {p for p in pieces if p[-1:].isspace()
+                   or p[:1] == " " and p[1:2].isspace()}
+        self._ids.update(dict.fromkeys(unclear))
+        pieces -= unclear
         compound = {p: own for p in pieces if len(own := _words(p)) > 1}
         simple = pieces.difference(compound).union(*compound.values())
-        simple = {p for p in simple if p not in self._ids}
+        simple = {p for p in simple if p not in self._ids and p != "\n"}
         words = [p for p in simple if p.replace(" ", "", 1).isalpha()]
         self._ids.update(zip(words, self._encode_words(words)))
         other = list(simple.difference(words))
         self._ids.update(zip(other, self._direct(other)))
         for piece, own in compound.items():
-            self._ids[piece] = b"".join([self._ids[p] for p in own])
-        for piece in pieces:
-            if piece[-1:].isspace() or piece[:1] == " " \
-                    and piece[1:2].isspace():
-                self._ids[piece] = None
+            self._ids[piece] = b"".join([
+                self._line_end if p == "\n" else self._ids[p] for p in own])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words of letters: encoded as one list with commas between,
