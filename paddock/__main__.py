@@ -1,5 +1,7 @@
 """Command line: ``python -m paddock QUERY DATA_DIR [--show N]`` prints a
-query's result; ``python -m paddock pipeline DATA_DIR OUT_DIR`` stores the
+query's result, ``--set year=2024`` (repeatable) sets one of its parameters, and
+``python -m paddock sql_over_tables DATA_DIR --set "query=SELECT ..."`` runs SQL;
+``python -m paddock pipeline DATA_DIR OUT_DIR`` stores the
 curated tables and writes the exports."""
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ def main(argv=None) -> None:
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--set", action="append", default=[],
+                        metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     if args.query == "pipeline":
@@ -28,7 +32,10 @@ def main(argv=None) -> None:
                                                     None)
     if fn is None or args.query.startswith("_"):
         parser.error(f"unknown query {args.query!r}")
-    fn(spark, args.data_dir).show(args.show, truncate=False)
+    settings = dict(pair.split("=", 1) for pair in args.set)
+    settings = {name: int(value) if value.lstrip("-").isdigit() else value
+                for name, value in settings.items()}
+    fn(spark, args.data_dir, **settings).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

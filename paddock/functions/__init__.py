@@ -2,14 +2,11 @@
 
 All are built-in Spark expressions, so they run inside whole-stage codegen.
 
-Exact arithmetic.  Timing values carry at most three decimals (lap and sector
-times to the millisecond, weather and pit values to a tenth).  Means that are
-reported rounded are computed on those decimal values exactly: each value is
-scaled to an integer count of thousandths, summed as a long (exact and
-independent of partitioning) and divided as a decimal.  Percentiles are taken
-over the same integers, where Spark's linear interpolation weights (multiples
-of 1/4 for quartiles) are exact in binary.  Rounding is then applied to the
-exact decimal with the rule the report asks for.
+Exact arithmetic.  Means that are reported rounded or compared are computed on
+the decimal values that the feed carries: each value is summed as a decimal
+with 18 places, so the result does not depend on partitioning.  Percentiles are
+interpolated between raw values and then taken as decimals, so equal ones tie.
+Rounding is applied to the decimal with the rule the report asks for.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places carried by timing values (thousandths of a second).
-VALUE_SCALE = 3
+# Holds any timing value as given; sums of up to 10^10 of them fit as well.
+VALUE_DECIMAL = "decimal(28,18)"
 
 
 def col(c: str | Column) -> Column:
@@ -66,46 +63,20 @@ def parse_instant(c: str | Column) -> Column:
     return F.try_to_timestamp(col(c))
 
 
-def scaled(c: str | Column, scale: int = VALUE_SCALE) -> Column:
-    """The value as an integer count of 10**-scale units (exact for values
-    carrying at most ``scale`` decimals)."""
-    if scale == 0:
-        return col(c).cast("bigint")
-    return F.round(col(c) * F.lit(10 ** scale)).cast("bigint")
-
-
-def _unscale(c: Column, scale: int) -> Column:
-    if scale == 0:
-        return c
-    return c / F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
-
-
 def round_decimal(value: Column, digits: int, half_even: bool) -> Column:
     return F.bround(value, digits) if half_even else F.round(value, digits)
 
 
-def exact_sum(c: str | Column, scale: int = VALUE_SCALE) -> Column:
-    """Exact decimal sum of the non-null values (a decimal column)."""
-    return _unscale(F.sum(scaled(c, scale)).cast("decimal(20,0)"), scale)
-
-
-def exact_mean(c: str | Column, scale: int = VALUE_SCALE) -> Column:
-    """Exact decimal mean of the non-null values (null when there are none).
-
-    The long sum of scaled values is divided as a decimal carrying 18
-    fractional digits, far beyond any rounding applied afterwards.
-    """
-    total = F.sum(scaled(c, scale)).cast("decimal(20,0)")
-    n = F.count(col(c)).cast("decimal(20,0)")
-    return _unscale(F.try_divide(total, n), scale)
+def exact_mean(c: str | Column) -> Column:
+    """Exact decimal mean of the non-null values (null when there are none)."""
+    return F.try_divide(F.sum(col(c).cast(VALUE_DECIMAL)),
+                        F.count(col(c)).cast("decimal(20,0)"))
 
 
-def exact_percentile(c: str | Column, q: float,
-                     scale: int = VALUE_SCALE) -> Column:
+def exact_percentile(c: str | Column, q: float) -> Column:
     """Linearly interpolated percentile (as pandas and SQL ``quantile_cont``)
-    computed exactly: 1, 2, 3, 10 give 1.75, 2.5, 4.75 for the quartiles."""
-    p = F.percentile(scaled(c, scale), F.lit(q))
-    return _unscale(p.cast("decimal(38,4)"), scale)
+    as a decimal: 1, 2, 3, 10 give 1.75, 2.5, 4.75 for the quartiles."""
+    return F.percentile(col(c), F.lit(q)).cast("decimal(28,12)")
 
 
 def rounded(value: Column, digits: int, half_even: bool) -> Column:

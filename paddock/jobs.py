@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.plans import championship, curated, ingest, laps, pits, tyres
 from paddock.plans import weather as wx
 from paddock.sources import read_table
+from paddock.sources.readers import path_exists, table_path
+from paddock.sources.schemas import TABLES
+
+# Size of the lap table and what is missing from it.
+LAP_OVERVIEW = """
+SELECT count(*) AS total,
+       count_if(lap_duration IS NULL) AS nan_laptime,
+       count_if(duration_sector_1 IS NULL) AS nan_laptime_sector1,
+       count_if(duration_sector_2 IS NULL) AS nan_laptime_sector2,
+       count_if(duration_sector_3 IS NULL) AS nan_laptime_sector3,
+       count_if(is_pit_out_lap) AS pit_out_lap
+FROM laps
+"""
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -26,8 +39,10 @@ def session_calendar(spark, data_dir):
     return curated.session_calendar(*_t(spark, data_dir, "sessions"))
 
 
-def circuit_sessions(spark, data_dir):
-    return curated.circuit_sessions(*_t(spark, data_dir, "sessions"))
+def circuit_sessions(spark, data_dir, location: str = "Porto Sereno",
+                     names=("Race",), year_max: int = 2025):
+    return curated.circuit_sessions(*_t(spark, data_dir, "sessions"),
+                                    location, names, year_max)
 
 
 def session_drivers(spark, data_dir):
@@ -145,6 +160,11 @@ def season_extract(spark, data_dir):
                                            "driver_standings"))
 
 
+def constructor_standings_extract(spark, data_dir):
+    return championship.season_extract(*_t(spark, data_dir,
+                                           "constructor_standings"))
+
+
 def season_final_standings(spark, data_dir):
     return championship.season_final_standings(
         *_t(spark, data_dir, "championship_drivers", "sessions"))
@@ -155,9 +175,9 @@ def season_roster(spark, data_dir):
                                           "sessions"))
 
 
-def wins_podiums(spark, data_dir):
+def wins_podiums(spark, data_dir, year: int = 2025):
     return championship.wins_podiums(*_t(spark, data_dir, "session_result",
-                                         "sessions"))
+                                         "sessions"), year)
 
 
 def driver_profiles(spark, data_dir, year: int = 2025):
@@ -202,6 +222,33 @@ def clean_laps(spark, data_dir):
     return _clean(spark, data_dir)
 
 
+def sql_over_tables(spark, data_dir, query: str = LAP_OVERVIEW):
+    """One SQL query over the feed's tables, each a view under its own name,
+    and ``laps_clean``."""
+    for name in TABLES:
+        path = table_path(data_dir, name)
+        if path_exists(spark, path):
+            spark.read.parquet(path).createOrReplaceTempView(name)
+    _clean(spark, data_dir).createOrReplaceTempView("laps_clean")
+    return spark.sql(query)
+
+
+def lap_null_profile_clean(spark, data_dir):
+    return lap_null_profile(spark, data_dir, "clean")
+
+
+def lap_value_counts_clean(spark, data_dir):
+    return lap_value_counts(spark, data_dir, "clean")
+
+
+def lap_numeric_summary_clean(spark, data_dir):
+    return lap_numeric_summary(spark, data_dir, "clean")
+
+
+def driver_pace_over_20(spark, data_dir):
+    return driver_pace(spark, data_dir, more_than=20)
+
+
 def lap_null_profile(spark, data_dir, stage: str = "raw"):
     return laps.lap_null_profile(*_t(spark, data_dir, "laps"), stage=stage)
 
@@ -235,8 +282,8 @@ def driver_best_laps(spark, data_dir):
     return laps.driver_best_laps(_clean(spark, data_dir), d, s)
 
 
-def lap_leaderboard(spark, data_dir):
-    return laps.lap_leaderboard(driver_best_laps(spark, data_dir))
+def lap_leaderboard(spark, data_dir, year: int = 2025, k: int = 10):
+    return laps.lap_leaderboard(driver_best_laps(spark, data_dir), year, k)
 
 
 def mean_best_lap_by_year(spark, data_dir):
@@ -244,8 +291,8 @@ def mean_best_lap_by_year(spark, data_dir):
 
 
 def record_lap_by_year(spark, data_dir):
-    return laps.record_lap_by_year(laps_with_positions(spark, data_dir),
-                                   *_t(spark, data_dir, "drivers"))
+    return laps.record_lap_by_year(*_t(spark, data_dir, "laps", "sessions",
+                                       "drivers"))
 
 
 def session_driver_gaps(spark, data_dir):
@@ -287,8 +334,8 @@ def pit_by_team(spark, data_dir):
     return pits.pit_by_team(_stops(spark, data_dir))
 
 
-def slowest_stops(spark, data_dir):
-    return pits.slowest_stops(_stops(spark, data_dir))
+def slowest_stops(spark, data_dir, k: int = 10):
+    return pits.slowest_stops(_stops(spark, data_dir), k)
 
 
 def team_consistency(spark, data_dir):

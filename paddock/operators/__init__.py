@@ -11,7 +11,7 @@ from paddock.operators.joins import (
 from paddock.operators.aggregates import (
     describe, group_stats, value_counts, null_profile, count_when,
     sequence_string, last_non_null, extreme_row, pivot_wide, collapse_tail,
-    agree, compare_columns, resample_mean, row_loss, summary_struct,
+    agree, compare_columns, resample_mean, row_loss,
 )
 from paddock.operators.windows import (
     latest_row, first_row, rank_with_ties, share_within, gap_to_best,
@@ -26,7 +26,7 @@ __all__ = [
     "keep_frequent_keys", "describe", "group_stats", "value_counts",
     "null_profile", "count_when", "sequence_string", "last_non_null",
     "extreme_row", "pivot_wide", "collapse_tail", "agree", "compare_columns",
-    "resample_mean", "row_loss", "summary_struct", "latest_row", "first_row",
+    "resample_mean", "row_loss", "latest_row", "first_row",
     "rank_with_ties", "share_within", "gap_to_best", "endpoint_change",
     "top_k_rows", "top_k_groups", "numbered",
 ]

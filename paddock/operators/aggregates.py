@@ -1,33 +1,26 @@
 """Aggregations.
 
-Every aggregate here is a hash (or object-hash) aggregate with a partial,
-map-side step, so a hot key (one session holding a large share of all rows)
-is combined inside each task before the shuffle instead of landing whole on
-one task.  Exact quantiles keep a value-to-count map per group, whose size is
-bounded by the number of distinct values, not by rows.
+Every aggregate here has a partial, map-side step, so a hot key (one session
+holding a large share of all rows) is combined inside each task before the
+shuffle instead of landing whole on one task.  Exact quantiles work on distinct
+values and their counts, not on rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions import (
-    VALUE_SCALE, col, exact_mean, exact_percentile, present, rounded,
-    scaled,
+    VALUE_DECIMAL, col, exact_mean, exact_percentile, present, rounded,
 )
 
 SUMMARY_FIELDS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def _is_integral(df: DataFrame, c: str) -> bool:
-    return isinstance(df.schema[c].dataType,
-                      (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-
-
 def _finish(value: Column, digits: int | None, half_even: bool) -> Column:
     """A decimal statistic as a double, rounded when ``digits`` is given."""
     if digits is None:
@@ -41,38 +34,26 @@ def _round_double(value: Column, digits: int | None, half_even: bool) -> Column:
     return rounded(value.cast("decimal(38,12)"), digits, half_even)
 
 
-def summary_struct(df: DataFrame, c: str, digits: int | None = None,
-                   half_even: bool = True, name: str | None = None) -> Column:
-    """Aggregate expression: count, exact mean, sample std, min, interpolated
-    quartiles and max of one column, as a struct.  Nulls are skipped; the std
-    of a single value is null; a column without values gives count 0 and
-    nulls elsewhere."""
-    scale = 0 if _is_integral(df, c) else VALUE_SCALE
-    quart = F.percentile(scaled(c, scale), F.array(*[F.lit(q) for q in
-                                                     (0.25, 0.5, 0.75)]))
-    unit = F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
-    q = [quart[i].cast("decimal(38,4)") / unit for i in range(3)]
-    fields = [
-        F.count(col(c)).alias("count"),
-        _finish(exact_mean(c, scale), digits, half_even).alias("mean"),
-        _round_double(F.stddev_samp(col(c)), digits, half_even).alias("std"),
-        _round_double(F.min(col(c)), digits, half_even).alias("min"),
-        _finish(q[0], digits, half_even).alias("q25"),
-        _finish(q[1], digits, half_even).alias("q50"),
-        _finish(q[2], digits, half_even).alias("q75"),
-        _round_double(F.max(col(c)), digits, half_even).alias("max"),
-    ]
-    if name is not None:
-        fields = [F.lit(name).alias("column_name")] + fields
-    return F.struct(*fields)
+def _summary(c: str, digits: int | None, half_even: bool) -> list[Column]:
+    """Count, exact mean, sample std, min, interpolated quartiles and max of
+    one column.  Nulls are skipped; the std of a single value is null; a
+    column without values gives count 0 and nulls elsewhere."""
+    quartiles = [exact_percentile(c, q) for q in (0.25, 0.5, 0.75)]
+    exact = [exact_mean(c), *quartiles]
+    mean, q25, q50, q75 = [_finish(v, digits, half_even) for v in exact]
+    std, low, high = [_round_double(v, digits, half_even) for v in (
+        F.stddev_samp(col(c)), F.min(col(c)), F.max(col(c)))]
+    return [v.alias(name) for v, name in zip(
+        (F.count(col(c)), mean, std, low, q25, q50, q75, high),
+        SUMMARY_FIELDS)]
 
 
 def describe(df: DataFrame, cols: list[str], by: list[str] | None = None,
              digits: int | None = None, half_even: bool = True,
              long_form: bool = True) -> DataFrame:
-    """``count, mean, std, min, q25, q50, q75, max`` per column, in one pass.
+    """``count, mean, std, min, q25, q50, q75, max`` per column.
 
-    With ``long_form`` the result has one row per (group and) column with a
+    With ``long_form`` the result has one row per column with a
     ``column_name``; otherwise one row per group with the statistics of a
     single column as top-level columns.
     """
@@ -80,13 +61,38 @@ def describe(df: DataFrame, cols: list[str], by: list[str] | None = None,
     if not long_form:
         if len(cols) != 1:
             raise ValueError("wide form describes exactly one column")
-        s = summary_struct(df, cols[0], digits, half_even)
-        return df.groupBy(*by).agg(s.alias("_s")).select(*by, "_s.*")
-    structs = [summary_struct(df, c, digits, half_even, name=c).alias(f"_s{i}")
-               for i, c in enumerate(cols)]
-    wide = df.groupBy(*by).agg(*structs)
-    return wide.select(*by, F.inline(F.array(*[F.col(f"_s{i}")
-                                               for i in range(len(cols))])))
+        return df.groupBy(*by).agg(*_summary(cols[0], digits, half_even))
+    if by or digits is not None:
+        raise ValueError("long form has no groups and does not round")
+    return _describe_columns(df, cols)
+
+
+def _describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Counts each distinct value of each column first, over all tasks, so
+    the task that finishes a column reads distinct values only."""
+    def pairs(value) -> Column:
+        return F.inline(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), value(c).cast("double")
+            .alias("value")) for c in cols]))
+
+    # One empty value per column keeps columns of an empty table.
+    values = df.select(pairs(F.col)).union(
+        df.sparkSession.range(1).select(pairs(lambda c: F.lit(None))))
+    counted = values.groupBy("column_name", "value").agg(
+        F.count("value").alias("n"),
+        F.sum(F.col("value").cast(VALUE_DECIMAL)).alias("total"))
+    column = Window.partitionBy("column_name")
+    centre = F.try_divide(F.sum(F.col("value") * F.col("n")).over(column),
+                          F.sum("n").over(column))
+    spread = counted.withColumn(
+        "square", F.col("n") * F.pow(F.col("value") - centre, 2))
+    n = F.sum("n")
+    quartiles = [F.percentile("value", F.lit(q), F.col("n")).cast(
+        "decimal(28,12)").cast("double") for q in (0.25, 0.5, 0.75)]
+    return spread.groupBy("column_name").agg(*[v.alias(name) for v, name in zip(
+        (n, F.try_divide(F.sum("total"), n.cast("decimal(20,0)"))
+         .cast("double"), F.when(n > 1, F.sqrt(F.sum("square") / (n - 1))),
+         F.min("value"), *quartiles, F.max("value")), SUMMARY_FIELDS)])
 
 
 def group_stats(df: DataFrame, keys: list[str], c: str,
@@ -94,11 +100,10 @@ def group_stats(df: DataFrame, keys: list[str], c: str,
                 ) -> DataFrame:
     """Count, exact mean, interpolated median, sample std, min and max of
     ``c`` per group."""
-    scale = 0 if _is_integral(df, c) else VALUE_SCALE
     return df.groupBy(*keys).agg(
         F.count(col(c)).alias("n"),
-        _finish(exact_mean(c, scale), digits, half_even).alias("mean"),
-        _finish(exact_percentile(c, 0.5, scale), digits, half_even)
+        _finish(exact_mean(c), digits, half_even).alias("mean"),
+        _finish(exact_percentile(c, 0.5), digits, half_even)
         .alias("median"),
         _round_double(F.stddev_samp(col(c)), digits, half_even).alias("std"),
         _round_double(F.min(col(c)), digits, half_even).alias("min"),
@@ -198,14 +203,9 @@ def collapse_tail(df: DataFrame, label: str, count: str, other: str,
                   at_most: int = 1) -> DataFrame:
     """Merge labels whose count is at most ``at_most`` into one ``other``
     row whose count is their sum; the row is absent when nothing merges."""
-    is_tail = F.col(count) <= at_most
-    kept = df.filter(~is_tail)
-    tail = (df.filter(is_tail)
-            .agg(F.sum(count).alias(count), F.count("*").alias("_n"))
-            .filter(F.col("_n") > 0)
-            .select(F.lit(other).alias(label), F.col(count).cast("bigint")
-                    .alias(count)))
-    return kept.select(label, count).unionByName(tail)
+    merged = F.when(F.col(count) <= at_most, other).otherwise(F.col(label))
+    return df.groupBy(merged.alias(label)).agg(
+        F.sum(count).cast("bigint").alias(count))
 
 
 def agree(a: str | Column, b: str | Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from paddock import jobs
+from paddock.operators import first_row
 from paddock.plans import championship, curated, ingest
 from paddock.sources import read_table
 from paddock.sources.sinks import merge_into, replace_table, write_csv
@@ -54,6 +55,8 @@ def write_exports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_csv(jobs.weather_buckets_by_circuit(spark, data_dir),
               f"{ex}/weather_buckets_by_circuit")
     write_csv(jobs.season_extract(spark, data_dir), f"{ex}/season_extract")
+    write_csv(jobs.constructor_standings_extract(spark, data_dir),
+              f"{ex}/constructor_standings_extract")
     write_csv(jobs.driver_profiles(spark, data_dir), f"{ex}/driver_profiles")
     write_csv(jobs.dashboard_sessions_export(spark, data_dir),
               f"{ex}/sessions", order_by=["year"])
@@ -73,9 +76,12 @@ def ingest_results(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     merge the rows into the results table keyed by session and car."""
     responses = read_table(spark, data_dir, "api_responses")
     rows = ingest.ingest_session_results(responses)
-    merge_into(rows, f"{out_dir}/tables/session_results",
-               ["session_key", "driver_number"], bucket_by=["session_key"],
-               mode="upsert")
+    # A body may name a car twice: the row with the best known place counts.
+    key = ["session_key", "driver_number"]
+    rows = first_row(rows, key, [F.col("position").isNull(), "position",
+                                 F.struct(*rows.columns)])
+    merge_into(rows, f"{out_dir}/tables/session_results", key,
+               bucket_by=["session_key"])
     replace_table(ingest.quarantined_responses(responses),
                   f"{out_dir}/tables/quarantined_responses")
 

@@ -12,7 +12,7 @@ from paddock.functions import (
 )
 from paddock.operators import join_at_offset
 from paddock.plans.feed import (
-    YEARS, driver_attrs, kept_sessions, race_sessions, sessions_where, unique,
+    YEARS, driver_attrs, in_sessions, kept_sessions, race_sessions, sessions_where, unique,
 )
 from paddock.sources.schemas import LAP_COLUMNS, LAPS
 
@@ -53,7 +53,8 @@ def session_drivers(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
     name, year and a ``<car>_<session>`` label."""
     kept = kept_sessions(sessions).select("session_key", "session_name",
                                           "year")
-    return (unique(drivers, "drivers").join(kept, "session_key")
+    return (unique(in_sessions(drivers, kept), "drivers")
+            .join(kept, "session_key")
             .select(*drivers.columns, "session_name", "year",
                     composite_key("driver_number", "session_key")
                     .alias("driver_session_key")))
@@ -64,7 +65,7 @@ def lap_rows(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     in the sixteen feed columns."""
     kept = kept_sessions(sessions).select("session_key")
     doubles = [f.name for f in LAPS.fields if f.dataType.typeName() == "double"]
-    return (unique(laps, "laps").join(kept, "session_key", "left_semi")
+    return (unique(in_sessions(laps, kept), "laps")
             .select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c)
                       for c in LAP_COLUMNS]))
 
@@ -128,7 +129,8 @@ def stint_table(stints: DataFrame, drivers: DataFrame, sessions: DataFrame,
     in that same race (so a mid-season team change never repeats a stint)."""
     races = race_sessions(sessions, years).select("session_key", "year")
     attrs = driver_attrs(drivers)
-    return (unique(stints, "stints").join(races, "session_key")
+    return (unique(in_sessions(stints, races), "stints")
+            .join(races, "session_key")
             .withColumn("stint_length",
                         F.col("lap_end") - F.col("lap_start") + 1)
             .join(attrs, ["session_key", "driver_number"], "left")
@@ -142,15 +144,16 @@ def pit_with_compound(pit: DataFrame, stints: DataFrame, drivers: DataFrame,
     the lap after the in-lap, exactly) and the driver's attributes.  Stops
     without a duration or a matched compound are dropped."""
     races = race_sessions(sessions, years).select("session_key", "year")
-    stops = (pit.distinct().join(races, "session_key")
+    stops = (in_sessions(pit.filter(present("pit_duration")), races)
+             .distinct().join(races, "session_key")
              .withColumn("date", parse_instant("date"))
              .withColumn("stint_lap_start", F.col("lap_number") + 1))
-    fitted = unique(stints, "stints").select(
+    fitted = unique(in_sessions(stints, races), "stints").select(
         "session_key", "driver_number", "lap_start", "compound",
         "stint_number")
     out = join_at_offset(stops, fitted, ["session_key", "driver_number"],
                          "lap_number", "lap_start", offset=1, how="left")
-    out = (out.filter(present("pit_duration") & F.col("compound").isNotNull())
+    out = (out.filter(F.col("compound").isNotNull())
            .join(driver_attrs(drivers), ["session_key", "driver_number"],
                  "left"))
     return out.select(

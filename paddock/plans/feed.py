@@ -43,8 +43,18 @@ def kept_sessions(sessions: DataFrame) -> DataFrame:
     return sessions_where(sessions, names=QUALI_AND_RACE, year_max=2025)
 
 
-def readings(weather: DataFrame) -> DataFrame:
-    """Weather readings: copies removed, NaN as null, ``date`` an instant."""
+def in_sessions(df: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Rows of the given sessions.  Done before copies are removed, so only
+    the chosen sessions' rows are exchanged."""
+    return df.join(sessions.select("session_key"), "session_key", "left_semi")
+
+
+def readings(weather: DataFrame, sessions: DataFrame | None = None
+             ) -> DataFrame:
+    """Weather readings, of the given sessions if any: copies removed, NaN as
+    null, ``date`` an instant."""
+    if sessions is not None:
+        weather = in_sessions(weather, sessions)
     w = normalize_nan(unique(weather, "weather"))
     return w.withColumn("date", parse_instant("date"))
 

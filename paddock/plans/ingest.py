@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paddock.operators import complete_batches
 from paddock.plans.feed import unique
+from paddock.sources.readers import parse_payload
 from paddock.sources.schemas import RESULT_RECORD
 
 RESULT_ENDPOINT = "session_result"
@@ -26,23 +26,20 @@ def classify_responses(responses: DataFrame,
     ``reason`` says why a response gives no rows (null when it does).
     """
     r = responses.filter(F.col("endpoint") == endpoint)
-    text = F.trim("body")
-    as_list = F.from_json(text, T.ArrayType(RESULT_RECORD))
-    keys = F.json_object_keys(text)
-    is_list = text.startswith("[") & F.json_array_length(text).isNotNull() \
-        & as_list.isNotNull()
-    is_record = text.startswith("{") & F.coalesce(
-        F.array_contains(keys, "driver_number"), F.lit(False))
-    records = (F.when(is_list, as_list)
-               .when(is_record, F.array(F.from_json(text, RESULT_RECORD))))
-    good = (F.col("http_status") == 200) & records.isNotNull()
+    records = parse_payload("body", RESULT_RECORD, ("driver_number",))
+    usable = F.filter("records", lambda x: x["driver_number"].isNotNull()
+                      & x["session_key"].isNotNull())
+    r = r.withColumn("records", records)
+    good = (F.col("http_status") == 200) & F.col("records").isNotNull()
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(records.isNull() & keys.isNotNull(),
+              .when(F.col("records").isNull()
+                    & F.json_object_keys("body").isNotNull(),
                     F.lit("error_object"))
-              .when(records.isNull(), F.lit("malformed_body"))
-              .when(F.size(records) == 0, F.lit("empty")))
+              .when(F.col("records").isNull(), F.lit("malformed_body"))
+              .when(F.size("records") == 0, F.lit("empty"))
+              .when(F.size(usable) == 0, F.lit("no_usable_record")))
     return r.select("response_id", "session_key", "fetched_at", "http_status",
-                    good.alias("good"), records.alias("records"),
+                    good.alias("good"), "records",
                     reason.alias("reason"))
 
 

@@ -15,8 +15,8 @@ from paddock.operators import (
     value_counts,
 )
 from paddock.operators.ordering import numbered
-from paddock.plans.feed import RACE, driver_attrs, unique
-from paddock.sources.schemas import LAP_COLUMNS
+from paddock.plans.feed import RACE, driver_attrs, kept_sessions, unique
+from paddock.sources.schemas import COPY_KEYS, LAP_COLUMNS
 
 # A clean lap has a lap time, all three sector times and the first
 # intermediate and speed-trap speeds, and is not a pit-out lap.
@@ -41,7 +41,7 @@ def is_clean(df: DataFrame | None = None) -> Column:
 def clean_laps(laps: DataFrame) -> DataFrame:
     """Distinct laps passing the clean-lap rule, all columns unchanged.
     Applying the rule again changes nothing."""
-    return unique(laps, "laps").filter(is_clean())
+    return unique(laps.filter(is_clean()), "laps")
 
 
 def staged_laps(laps: DataFrame, stage: str) -> DataFrame:
@@ -122,8 +122,8 @@ def _lap_time_stats(df: DataFrame, keys: list[str]) -> DataFrame:
 def session_lap_stats(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Lap-time statistics per session name and year over all timed laps."""
     s = sessions.select("session_key", "session_name", "year")
-    timed = (unique(laps, "laps").filter(present("lap_duration"))
-             .join(s, "session_key"))
+    timed = unique(laps.filter(present("lap_duration")).select(
+        *COPY_KEYS["laps"], "lap_duration"), "laps").join(s, "session_key")
     return _lap_time_stats(timed, ["session_name", "year"])
 
 
@@ -170,14 +170,18 @@ def mean_best_lap_by_year(best: DataFrame) -> DataFrame:
         F.count("*").alias("drivers")).orderBy(F.asc_nulls_last("year"))
 
 
-def record_lap_by_year(laps_with_positions: DataFrame,
+def record_lap_by_year(laps: DataFrame, sessions: DataFrame,
                        drivers: DataFrame) -> DataFrame:
     """Fastest timed, non-pit-out race lap of each year with its driver's
     acronym (or number), an ``m:ss.fff`` label and the change from the first
     to the last year."""
-    candidates = laps_with_positions.filter(
-        (F.col("session_type") == RACE) & present("lap_duration")
-        & F.coalesce(~F.col("is_pit_out_lap"), F.lit(False)))
+    races = kept_sessions(sessions).filter(F.col("session_name") == RACE) \
+        .select("session_key", "year")
+    # Copies of a lap cannot change which lap is the fastest.
+    candidates = laps.filter(
+        present("lap_duration")
+        & F.coalesce(~F.col("is_pit_out_lap"), F.lit(False))
+    ).join(races, "session_key")
     best = extreme_row(
         candidates.select("year", "session_key", "driver_number",
                           "lap_number", "lap_duration"),

@@ -111,8 +111,8 @@ def pit_timing_by_compound(stops: DataFrame) -> DataFrame:
     """When stops for each fitted compound happen in a race."""
     return stops.groupBy("compound").agg(
         F.count("*").alias("n_stops"),
-        rounded(exact_mean("lap_number", 0), 1, False).alias("avg_pit_lap"),
-        rounded(exact_percentile("lap_number", 0.5, 0), 1, False)
+        rounded(exact_mean("lap_number"), 1, False).alias("avg_pit_lap"),
+        rounded(exact_percentile("lap_number", 0.5), 1, False)
         .alias("median_pit_lap"),
         F.min("lap_number").alias("earliest"),
         F.max("lap_number").alias("latest")).orderBy("avg_pit_lap",

@@ -63,7 +63,7 @@ def avg_stint_length(stints: DataFrame) -> DataFrame:
     """Mean stint length (1 decimal, halves away from zero) and count per
     year and compound, longest first within a year."""
     return (clean_stints(stints).groupBy("year", "compound").agg(
-        rounded(exact_mean("stint_length", 0), 1, False).alias("avg_length"),
+        rounded(exact_mean("stint_length"), 1, False).alias("avg_length"),
         F.count("*").alias("stints"))
         .orderBy(F.asc_nulls_last("year"), F.desc("avg_length"),
                  F.asc_nulls_last("compound")))

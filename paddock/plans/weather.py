@@ -29,8 +29,7 @@ def weather_buckets(weather: DataFrame, sessions: DataFrame,
 
     One shuffle on (session, bucket), with map-side partial sums."""
     chosen = sessions_where(sessions, years=years).select("session_key")
-    r = (readings(weather).filter(F.col("date").isNotNull())
-         .join(chosen, "session_key", "left_semi"))
+    r = readings(weather, chosen).filter(F.col("date").isNotNull())
     out = resample_mean(r, "date", ["session_key"], MEASURES, BUCKET,
                         digits=1, half_even=True)
     return out.select("date", *MEASURES, "session_key")
@@ -41,7 +40,7 @@ def weather_buckets_by_circuit(weather: DataFrame,
     """Five-minute means of all sessions labelled with session type, name,
     year and circuit, at dashboard precision."""
     labelled = sessions.select("session_key", *LABELS).dropna(subset=LABELS)
-    r = (readings(weather).filter(F.col("date").isNotNull())
+    r = (readings(weather, labelled).filter(F.col("date").isNotNull())
          .join(labelled, "session_key"))
     out = resample_mean(r, "date", ["session_key", *LABELS], MEASURES, BUCKET,
                         digits=DASHBOARD_DIGITS, half_even=True)
@@ -66,7 +65,7 @@ def _labelled_readings(weather: DataFrame, sessions: DataFrame, names=None,
                        years=None) -> DataFrame:
     s = sessions_where(sessions, names=names, years=years).select(
         "session_key", "session_name", "year")
-    return readings(weather).join(s, "session_key")
+    return readings(weather, s).join(s, "session_key")
 
 
 def race_track_temperature(weather: DataFrame, sessions: DataFrame,

@@ -13,6 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Scan one landed Parquet table with its declared schema.
@@ -43,24 +49,42 @@ def read_records(spark: SparkSession, path: str,
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def expand_payloads(df: DataFrame, body: str | Column,
-                    schema: T.StructType, required: tuple[str, ...] = ()
-                    ) -> DataFrame:
-    """One row per record found in a JSON text column.
+def parse_payload(body: str | Column, schema: T.StructType,
+                  required: tuple[str, ...] = ()) -> Column:
+    """The records in a JSON text, as an array.
 
-    A JSON list gives one row per element and a single object gives one row;
-    an empty list, an error object lacking the ``required`` fields, HTML or
-    truncated text gives no row.  The record fields are appended to the
-    other columns of ``df``.
+    A list of objects gives its elements and a single object that has all
+    ``required`` fields gives one; any other text gives null.  A whole number
+    may be written with a fraction of zero.
     """
     body = F.col(body) if isinstance(body, str) else body
-    text = F.trim(body)
-    as_list = F.from_json(text, T.ArrayType(schema))
-    as_object = F.from_json(text, schema)
-    records = (F.when(text.startswith("["), as_list)
-               .when(text.startswith("{"), F.array(as_object)))
-    out = df.withColumn("_record", F.explode(records)).select(
-        *[c for c in df.columns], "_record.*")
+    whole = (T.LongType, T.IntegerType)
+    loose = T.StructType([T.StructField(f.name, T.DecimalType(38, 10))
+                          if isinstance(f.dataType, whole) else f
+                          for f in schema.fields])
+    # Wrapping keeps a list of other things than objects apart from records.
+    raw = F.from_json(body, T.ArrayType(T.StringType()))
+    is_list = F.json_array_length(body).isNotNull() & ~F.exists(
+        F.coalesce(raw, F.array()), lambda x: x.isNull()
+        | F.json_object_keys(x).isNull())
+    keys = F.json_object_keys(body)
+    is_record = F.coalesce(F.size(F.array_except(F.array(
+        *[F.lit(r) for r in required]).cast("array<string>"), keys)) == 0,
+        F.lit(False))
+    records = F.when(is_list, F.from_json(body, T.ArrayType(loose))).when(
+        is_record, F.array(F.from_json(body, loose)))
+    return F.transform(records, lambda r: F.struct(*[
+        r[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))
+
+
+def expand_payloads(df: DataFrame, body: str | Column,
+                    schema: T.StructType, required: tuple[str, ...] = ()
+                    ) -> DataFrame:
+    """One row per record found in a JSON text column (:func:`parse_payload`),
+    appended to the other columns of ``df``; records in which a ``required``
+    field is null are left out."""
+    out = df.withColumn("_record", F.explode(parse_payload(
+        body, schema, required))).select(*df.columns, "_record.*")
     for name in required:
         out = out.filter(F.col(name).isNotNull())
     return out

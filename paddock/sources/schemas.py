@@ -79,6 +79,10 @@ DRIVER_STANDINGS = _schema(
     ("season", L), ("position", L), ("driver_name", S), ("team_name", S),
     ("points", D), ("wins", L))
 
+CONSTRUCTOR_STANDINGS = _schema(
+    ("season", L), ("position", L), ("team_name", S), ("points", D),
+    ("wins", L))
+
 # One record of the session-result endpoint, as found inside a response body.
 RESULT_RECORD = _schema(
     ("meeting_key", L), ("session_key", L), ("driver_number", L),
@@ -98,6 +102,7 @@ TABLES = {
     "championship_drivers": CHAMPIONSHIP_DRIVERS,
     "api_responses": API_RESPONSES,
     "driver_standings": DRIVER_STANDINGS,
+    "constructor_standings": CONSTRUCTOR_STANDINGS,
 }
 
 # Columns that identify a row.  The feed lands exact copies of rows; rows that

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.session import checkpoint_root
+
 BUCKET = "_bucket"
 
 
@@ -39,7 +41,7 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None,
     if order_by:
         out = out.orderBy(*order_by)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     (out.write.mode("overwrite").option("header", True)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
@@ -80,17 +82,9 @@ def bucket_of(cols: list[str], buckets: int) -> Column:
 
 
 def merge_into(updates: DataFrame, path: str, keys: list[str],
-               bucket_by: list[str] | None = None, buckets: int = 64,
-               mode: str = "upsert", prefer: Column | str | None = None
-               ) -> None:
-    """Merge keyed rows into a bucketed Parquet table at ``path``.
-
-    ``mode``:
-
-    * ``"upsert"``      a new row replaces the stored row with its key;
-    * ``"insert_new"``  a row is added only when its key is not stored yet;
-    * ``"keep_max"``    of the stored and the new row, the one with the
-      larger ``prefer`` value stays (ties keep the stored row).
+               bucket_by: list[str] | None = None, buckets: int = 64) -> None:
+    """Merge keyed rows into a bucketed Parquet table at ``path``: a new row
+    replaces the stored row with its key.
 
     Rows of ``updates`` must already be unique on ``keys``.  ``bucket_by``
     (default ``keys``) chooses the hash buckets; bucketing by a coarse column
@@ -101,32 +95,15 @@ def merge_into(updates: DataFrame, path: str, keys: list[str],
     spark = updates.sparkSession
     if updates.isEmpty():
         return
-    bucket_by = bucket_by or keys
-    new = updates.withColumn(BUCKET, bucket_of(bucket_by, buckets))
-    if not _table_exists(spark, path):
-        merged = new
-    else:
-        stored = spark.read.parquet(path)
-        touched = new.select(BUCKET).distinct()
-        stored = stored.join(touched, BUCKET, "left_semi")
-        if mode == "upsert":
-            merged = stored.join(new.select(*keys), keys, "left_anti") \
-                .unionByName(new)
-        elif mode == "insert_new":
-            merged = stored.unionByName(
-                new.join(stored.select(*keys), keys, "left_anti"))
-        elif mode == "keep_max":
-            prefer_col = F.col(prefer) if isinstance(prefer, str) else prefer
-            both = (stored.withColumn("_rank", F.lit(1))
-                    .unionByName(new.withColumn("_rank", F.lit(0))))
-            best = F.max_by(F.struct(*[F.col(c) for c in both.columns]),
-                            F.struct(prefer_col, F.col("_rank")))
-            merged = (both.groupBy(*keys).agg(best.alias("_row"))
-                      .select("_row.*").drop("_rank"))
-        else:
-            raise ValueError(f"unknown merge mode {mode!r}")
-        merged = merged.select(*new.columns).checkpoint(eager=True)
-    (merged.repartition(BUCKET, *keys).write.mode("overwrite")
+    checkpoint_root(spark)
+    merged = updates.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    if _table_exists(spark, path):
+        touched = merged.select(BUCKET).distinct()
+        kept = spark.read.parquet(path).join(touched, BUCKET, "left_semi") \
+            .join(merged.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(merged).select(*merged.columns) \
+            .checkpoint(eager=True)
+    (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 

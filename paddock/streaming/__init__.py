@@ -1,13 +1,11 @@
 """Continuous versions of lap cleaning, the running order and weather
 buckets.
 
-Each stream reads landed Parquet files as they arrive and merges every
-micro-batch into a keyed, bucketed Parquet table with ``foreachBatch``
-(see ``paddock.sources.sinks.merge_into``).  The stored table is the state:
-a batch only rewrites the buckets it touches, and a merge repeated after a
-failure gives the same table, so a restarted stream resumes from its
-checkpoint without loss or double counting.  No watermark is used because
-no late row may be discarded, whatever its delay.
+Each stream reads landed Parquet files as they arrive and writes every
+micro-batch into a folder of its own; a batch that is repeated after a stop
+replaces its folder, so nothing is lost or counted twice.  Readers pick one row
+per key and join the sessions, whose rows may land last.  No watermark is used
+because no late row may be discarded, whatever its delay.
 
 The ``(spark, data_dir)`` functions run a stream over everything landed so
 far (``availableNow``) and return the resulting table.

@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.functions import composite_key, parse_instant
-from paddock.operators import normalize_nan, resample_mean
-from paddock.plans.feed import YEARS, kept_sessions, sessions_where
+from paddock.operators import latest_row, normalize_nan, resample_mean
+from paddock.plans.feed import (
+    YEARS, in_sessions, kept_sessions, sessions_where,
+)
 from paddock.plans.laps import is_clean
 from paddock.session import state_dir
 from paddock.sources import read_table
-from paddock.sources.readers import table_path
+from paddock.sources.readers import path_exists, table_path
 from paddock.sources.schemas import LAPS, MEASURES_WEATHER, POSITIONS, WEATHER
-from paddock.sources.sinks import _table_exists, merge_into, read_merged
 
 LAP_KEY = ["session_key", "driver_number", "lap_number"]
 CAR_KEY = ["session_key", "driver_number"]
 READING_KEY = ["session_key", "date"]
 MEASURES = list(MEASURES_WEATHER)
-# Hash buckets of the stored tables; a batch rewrites the buckets of the
-# sessions it carries.
-BUCKETS = 64
+BUCKET_COLUMNS = ("date timestamp, " + ", ".join(
+    f"{m} double" for m in MEASURES) + ", session_key bigint")
+POSITION_COLUMNS = ("session_key bigint, driver_number bigint, ts timestamp, "
+                    "unplaced boolean, position bigint")
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str,
@@ -56,10 +58,20 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str,
     return writer.start()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if _table_exists(spark, path):
-        return read_merged(spark, path)
-    return spark.createDataFrame([], schema)
+def store_batch(rows: DataFrame, table: str, epoch: int,
+                partition_by: tuple[str, ...] = ()) -> None:
+    """Write a micro-batch into a folder of its own.  A batch that is run
+    again after a stop replaces exactly what it wrote before."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(
+        f"{table}/epoch={epoch}")
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All stored batches, with their number as ``epoch``."""
+    schema = f"{schema}, epoch bigint"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
 
 
 # Clean laps --------------------------------------------------------------
@@ -67,25 +79,29 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def start_clean_laps(spark: SparkSession, data_dir: str, table: str,
                      checkpoint: str, trigger: dict | None = None
                      ) -> StreamingQuery:
-    """Append clean laps to ``table``; a lap already stored (a late exact
-    copy) is not appended again."""
+    """Append each batch's clean laps to ``table``; see :func:`read_laps`."""
     laps = landed_stream(spark, data_dir, "laps", LAPS).filter(is_clean())
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge_into(batch.dropDuplicates(LAP_KEY), table, LAP_KEY,
-                   bucket_by=["session_key"], buckets=BUCKETS,
-                   mode="insert_new")
+    def handle(batch: DataFrame, epoch: int) -> None:
+        store_batch(batch.dropDuplicates(LAP_KEY), table, epoch)
 
     return _start(laps, handle, checkpoint, "clean_laps", trigger)
 
 
+def read_laps(spark: SparkSession, table: str) -> DataFrame:
+    """Stored clean laps; a copy that came in a later batch counts once."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                        for f in LAPS.fields)
+    return read_batches(spark, table, columns).dropDuplicates(LAP_KEY) \
+        .select(*LAPS.fieldNames())
+
+
 def clean_laps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean-lap stream over all landed laps; the clean table."""
     home = _home(spark, "clean_laps", data_dir)
     start_clean_laps(spark, data_dir, home + "/table",
                      home + "/checkpoint").awaitTermination()
-    return _read_or_empty(spark, home + "/table", LAPS).select(
-        *LAPS.fieldNames())
+    return read_laps(spark, home + "/table")
 
 
 # Running order -----------------------------------------------------------
@@ -93,110 +109,101 @@ def clean_laps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_final_positions(spark: SparkSession, data_dir: str, table: str,
                           checkpoint: str, trigger: dict | None = None
                           ) -> StreamingQuery:
-    """Keep each car's latest position per qualifying and race session up
-    to 2025 in ``table``.  A late row with an earlier instant never replaces
-    a later one; on equal instants a null position wins, then the largest."""
+    """Store the latest position of each car and session in each batch, for
+    all sessions: a session's own row may land after its positions."""
     positions = landed_stream(spark, data_dir, "positions", POSITIONS)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        sessions = read_table(spark, data_dir, "sessions")
-        kept = kept_sessions(sessions).select("session_key", "session_name",
-                                              "year")
-        p = (batch.distinct().withColumn("_ts", parse_instant("date"))
-             .filter(F.col("_ts").isNotNull())
-             .join(kept, "session_key"))
-        latest = F.max(F.struct(F.col("_ts"),
-                                F.col("position").isNull().alias("_null"),
-                                F.col("position")))
-        rows = (p.groupBy(*CAR_KEY, "session_name", "year")
-                .agg(latest.alias("_o"))
-                .select(*CAR_KEY, "_o.position",
-                        F.col("session_name").alias("session_type"), "year",
-                        composite_key("driver_number", "session_key")
-                        .alias("driver_session_key"), "_o._ts", "_o._null"))
-        merge_into(rows, table, CAR_KEY, bucket_by=["session_key"],
-                   buckets=BUCKETS, mode="keep_max",
-                   prefer=F.struct("_ts", "_null", "position"))
+    def handle(batch: DataFrame, epoch: int) -> None:
+        store_batch(_latest(batch.select(
+            *CAR_KEY, parse_instant("date").alias("ts"),
+            F.col("position").isNull().alias("unplaced"), "position")
+            .filter(F.col("ts").isNotNull())), table, epoch)
 
     return _start(positions, handle, checkpoint, "final_positions", trigger)
 
 
+def _latest(positions: DataFrame) -> DataFrame:
+    """On equal instants a null position wins, then the largest."""
+    last = F.max(F.struct("ts", "unplaced", "position")).alias("last")
+    return positions.groupBy(*CAR_KEY).agg(last).select(*CAR_KEY, "last.*")
+
+
+def read_positions(spark: SparkSession, table: str, sessions: DataFrame
+                   ) -> DataFrame:
+    """Current order in the qualifying and race sessions up to 2025."""
+    kept = kept_sessions(sessions).select(
+        "session_key", F.col("session_name").alias("session_type"), "year")
+    return _latest(read_batches(spark, table, POSITION_COLUMNS)) \
+        .join(kept, "session_key").select(
+            *CAR_KEY, "position", "session_type", "year",
+            composite_key("driver_number", "session_key")
+            .alias("driver_session_key")) \
+        .orderBy("year", "session_type", F.asc_nulls_last("position"))
+
+
 def final_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running-order stream over all landed positions."""
     home = _home(spark, "final_positions", data_dir)
     start_final_positions(spark, data_dir, home + "/table",
                           home + "/checkpoint").awaitTermination()
-    cols = ["session_key", "driver_number", "position", "session_type",
-            "year", "driver_session_key"]
-    schema = ("session_key bigint, driver_number bigint, position bigint, "
-              "session_type string, year bigint, driver_session_key string")
-    table = home + "/table"
-    if not _table_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return read_merged(spark, table).select(*cols).orderBy(
-        "year", "session_type", F.asc_nulls_last("position"))
+    return read_positions(spark, home + "/table",
+                          read_table(spark, data_dir, "sessions"))
 
 
 # Weather buckets ---------------------------------------------------------
 
-def _bucket_start(ts) -> F.Column:
-    return F.window(ts, "5 minutes").start
-
-
 def start_weather_buckets(spark: SparkSession, data_dir: str, table: str,
                           readings_table: str, checkpoint: str,
-                          trigger: dict | None = None, years=YEARS
-                          ) -> StreamingQuery:
-    """Keep five-minute weather means per session of ``years`` in ``table``.
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Keep five-minute weather means of all sessions in ``table``.
 
-    New readings are first merged into ``readings_table`` (an exact copy is
-    stored once), then every bucket the batch touched is recomputed from
-    all its stored readings and upserted, so late readings of any age are
-    counted exactly once."""
+    Readings are stored by day.  Each batch recomputes the buckets that it
+    touches from all their readings, of which it reads those days only, so a
+    late reading of any age counts, and counts once."""
     weather = landed_stream(spark, data_dir, "weather", WEATHER)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        sessions = read_table(spark, data_dir, "sessions")
-        chosen = sessions_where(sessions, years=years).select("session_key")
-        new = (batch.join(chosen, "session_key", "left_semi")
-               .dropDuplicates(READING_KEY).persist())
-        try:
-            if new.isEmpty():
-                return
-            merge_into(new, readings_table, READING_KEY,
-                       bucket_by=["session_key"], buckets=BUCKETS,
-                       mode="insert_new")
-            touched = (new.select("session_key",
-                                  _bucket_start(parse_instant("date"))
-                                  .alias("_b"))
-                       .filter(F.col("_b").isNotNull()).distinct())
-            stored = (normalize_nan(read_merged(spark, readings_table))
-                      .withColumn("date", parse_instant("date"))
-                      .filter(F.col("date").isNotNull())
-                      .withColumn("_b", _bucket_start(F.col("date")))
-                      .join(touched, ["session_key", "_b"], "left_semi")
-                      .drop("_b"))
-            buckets = resample_mean(stored, "date", ["session_key"],
-                                    MEASURES, "5 minutes", digits=1,
-                                    half_even=True)
-            merge_into(buckets.select("date", *MEASURES, "session_key"),
-                       table, READING_KEY, bucket_by=["session_key"],
-                       buckets=BUCKETS, mode="upsert")
-        finally:
-            new.unpersist()
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                        for f in WEATHER.fields)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        instant = parse_instant("date")
+        store_batch(batch.filter(instant.isNotNull()).dropDuplicates(
+            READING_KEY).withColumn("day", F.to_date(instant)),
+            readings_table, epoch, partition_by=("day",))
+        stored = read_batches(spark, readings_table, columns + ", day date") \
+            .filter(F.col("epoch") <= epoch)
+        touched = stored.filter(F.col("epoch") == epoch).select(
+            "day", "session_key", _bucket_start(instant).alias("_bucket")) \
+            .distinct()
+        readings = stored.withColumn("_bucket", _bucket_start(instant)).join(
+            touched, ["day", "session_key", "_bucket"], "left_semi") \
+            .dropDuplicates(READING_KEY)
+        buckets = resample_mean(
+            normalize_nan(readings).withColumn("date", instant), "date",
+            ["session_key"], MEASURES, "5 minutes", digits=1, half_even=True)
+        store_batch(buckets.select("date", *MEASURES, "session_key"), table,
+                    epoch)
 
     return _start(weather, handle, checkpoint, "weather_buckets", trigger)
 
 
+def _bucket_start(ts) -> F.Column:
+    return F.window(ts, "5 minutes").start
+
+
+def read_buckets(spark: SparkSession, table: str, sessions: DataFrame,
+                 years=YEARS) -> DataFrame:
+    """The latest means of each bucket, for the sessions of ``years``."""
+    stored = in_sessions(read_batches(spark, table, BUCKET_COLUMNS),
+                         sessions_where(sessions, years=years))
+    return latest_row(stored, READING_KEY, ["epoch"]).select(
+        "date", *MEASURES, "session_key")
+
+
 def weather_buckets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weather-bucket stream over all landed readings."""
     home = _home(spark, "weather_buckets", data_dir)
     start_weather_buckets(spark, data_dir, home + "/table",
                           home + "/readings",
                           home + "/checkpoint").awaitTermination()
-    schema = ("date timestamp, " + ", ".join(f"{m} double" for m in MEASURES)
-              + ", session_key bigint")
-    table = home + "/table"
-    if not _table_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return read_merged(spark, table).select("date", *MEASURES, "session_key")
+    return read_buckets(spark, home + "/table",
+                        read_table(spark, data_dir, "sessions"))
