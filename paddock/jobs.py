@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import championship, curated, ingest, laps, pits, tyres
+from paddock.plans import (
+    championship, curated, ingest, laps, pits, reports, tyres,
+)
 from paddock.plans import weather as wx
 from paddock.sources import read_table
 from paddock.sources.readers import path_exists, table_path
@@ -197,6 +199,12 @@ def drivers_by_country(spark, data_dir):
     return championship.drivers_by_country(driver_profiles(spark, data_dir))
 
 
+def points_reconciliation(spark, data_dir):
+    return championship.points_reconciliation(*_t(
+        spark, data_dir, "laps", "positions", "sessions", "session_result",
+        "championship_drivers"))
+
+
 # Ingestion ----------------------------------------------------------------
 
 def ingest_session_results(spark, data_dir):
@@ -304,6 +312,32 @@ def approx_lap_time_quantiles(spark, data_dir):
                                           *_t(spark, data_dir, "sessions"))
 
 
+def teammate_gaps(spark, data_dir):
+    return laps.teammate_gaps(*_t(spark, data_dir, "laps", "drivers",
+                                  "sessions"))
+
+
+# Reports over several tables ----------------------------------------------
+
+def feed_coverage(spark, data_dir):
+    names = ("drivers", "laps", "positions", "stints", "pit", "weather",
+             "session_result", "championship_drivers")
+    return reports.feed_coverage(
+        *_t(spark, data_dir, "sessions"),
+        dict(zip(names, _t(spark, data_dir, *names))))
+
+
+def lap_features(spark, data_dir):
+    return reports.lap_features(*_t(spark, data_dir, "laps", "stints",
+                                    "weather", "positions", "sessions"))
+
+
+def race_report(spark, data_dir):
+    return reports.race_report(*_t(
+        spark, data_dir, "session_result", "sessions", "drivers", "positions",
+        "laps", "pit", "stints"))
+
+
 # Pit stops ----------------------------------------------------------------
 
 def _stops(spark, data_dir):
@@ -395,3 +429,8 @@ def strategy_matrix(spark, data_dir):
 
 def strategy_dominance(spark, data_dir):
     return tyres.strategy_dominance(strategy_counts(spark, data_dir))
+
+
+def tyre_degradation(spark, data_dir):
+    return tyres.tyre_degradation(*_t(spark, data_dir, "laps", "stints",
+                                      "sessions"))

@@ -5,7 +5,7 @@ from paddock.operators.rows import (
     complete_batches, union_batches,
 )
 from paddock.operators.joins import (
-    join_using, enrich, join_at_offset, left_lookup, outer_merge,
+    join_using, enrich, join_at_offset, join_latest, left_lookup, outer_merge,
     keep_frequent_keys,
 )
 from paddock.operators.aggregates import (
@@ -22,7 +22,7 @@ from paddock.operators.ordering import top_k_rows, top_k_groups, numbered
 __all__ = [
     "select_columns", "distinct_rows", "normalize_nan", "drop_missing",
     "fill_missing", "complete_batches", "union_batches", "join_using",
-    "enrich", "join_at_offset", "left_lookup", "outer_merge",
+    "enrich", "join_at_offset", "join_latest", "left_lookup", "outer_merge",
     "keep_frequent_keys", "describe", "group_stats", "value_counts",
     "null_profile", "count_when", "sequence_string", "last_non_null",
     "extreme_row", "pivot_wide", "collapse_tail", "agree", "compare_columns",

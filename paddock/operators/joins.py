@@ -1,6 +1,7 @@
 """Join operators.
 
-All joins are equi-joins.  The join strategy is left to Spark: a dimension
+All joins are equi-joins, but for the time join ``join_latest``, which is a
+window over both sides.  The join strategy is left to Spark: a dimension
 whose measured size is under ``spark.sql.autoBroadcastJoinThreshold`` is
 broadcast (adaptive execution re-checks that with runtime sizes), anything
 larger is a sort-merge join whose skewed partitions adaptive execution splits.
@@ -9,7 +10,7 @@ Only tables built from literals carry an explicit broadcast hint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +49,34 @@ def join_at_offset(left: DataFrame, right: DataFrame, keys: list[str],
     return out.drop(target)
 
 
+def join_latest(left: DataFrame, right: DataFrame, keys: list[str],
+                left_time: str, right_time: str, attrs: list[str],
+                ties: list[str] | None = None) -> DataFrame:
+    """Attach ``attrs`` of the latest ``right`` row at or before each
+    ``left`` row's time, within ``keys``.
+
+    At one instant the largest ``ties`` win.  The attributes are null when
+    nothing precedes the row or its time is null; ``right`` rows without a time
+    are ignored.  Both sides are sorted together once per key, so no row meets
+    more than one other.
+    """
+    ties = ties or []
+    rows = left.select(
+        *keys, F.col(left_time).alias("_time"), F.lit(1).alias("_side"),
+        F.struct(*left.columns).alias("_left"))
+    found = right.filter(F.col(right_time).isNotNull()).select(
+        *keys, F.col(right_time).alias("_time"), F.lit(0).alias("_side"),
+        *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(ties)],
+        F.struct(*attrs).alias("_found"))
+    order = Window.partitionBy(*keys).orderBy(
+        "_time", "_side", *[f"_tie{i}" for i in range(len(ties))]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.unionByName(found, allowMissingColumns=True)
+            .withColumn("_found", F.last("_found", ignorenulls=True)
+                        .over(order))
+            .filter(F.col("_side") == 1).select("_left.*", "_found.*"))
+
+
 def left_lookup(left: DataFrame, right: DataFrame, left_on: str,
                 right_on: str) -> DataFrame:
     """Left join on differently named keys; the right key is dropped."""

@@ -34,6 +34,8 @@ def store_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     replace_table(jobs.laps_with_positions(spark, data_dir),
                   f"{out_dir}/tables/laps_with_positions",
                   partition_by=["year"])
+    replace_table(jobs.lap_features(spark, data_dir),
+                  f"{out_dir}/tables/lap_features")
     stored = spark.read.parquet(f"{out_dir}/tables/laps_with_positions")
     write_csv(championship.championship_standings(stored),
               f"{out_dir}/exports/championship_standings")
@@ -57,6 +59,7 @@ def write_exports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_csv(jobs.season_extract(spark, data_dir), f"{ex}/season_extract")
     write_csv(jobs.constructor_standings_extract(spark, data_dir),
               f"{ex}/constructor_standings_extract")
+    write_csv(jobs.race_report(spark, data_dir), f"{ex}/race_report")
     write_csv(jobs.driver_profiles(spark, data_dir), f"{ex}/driver_profiles")
     write_csv(jobs.dashboard_sessions_export(spark, data_dir),
               f"{ex}/sessions", order_by=["year"])

@@ -10,12 +10,16 @@ from paddock.operators import (
     complete_batches, count_when, first_row, last_non_null,
 )
 from paddock.plans.curated import latest_positions
-from paddock.plans.feed import RACE, YEARS, sessions_where, unique
+from paddock.plans.feed import (
+    RACE, YEARS, in_sessions, sessions_where, unique,
+)
 
 # Points for finishing positions 1 to 10 in a race; any other scores 0.
 RACE_POINTS = {1: 25, 2: 18, 3: 15, 4: 12, 5: 10, 6: 8, 7: 6, 8: 4, 9: 2,
                10: 1}
 
+SPRINT = "Sprint"
+
 ROSTER_REQUIRED = ["full_name", "name_acronym", "driver_number",
                    "country_code", "team_name"]
 
@@ -98,6 +102,44 @@ def season_final_standings(championship: DataFrame,
             .orderBy("year", F.asc_nulls_last("position")))
 
 
+def points_reconciliation(laps: DataFrame, positions: DataFrame,
+                          sessions: DataFrame, results: DataFrame,
+                          championship: DataFrame, year_max: int = 2025
+                          ) -> DataFrame:
+    """Season points per car from final positions, from the classifications
+    and from the feed's standings, side by side, with their differences.
+
+    A source without the car counts as 0, but the standings stay null, and a
+    null difference never agrees.
+    """
+    computed = championship_from_feed(laps, positions, sessions).select(
+        "year", "driver_number",
+        F.col("points").cast("double").alias("computed_points"))
+    scoring = sessions_where(sessions, (RACE, SPRINT), year_max=year_max) \
+        .select("session_key", "session_name", "year")
+    classified = unique(in_sessions(results, scoring), "session_result").join(
+        scoring, "session_key").groupBy("year", "driver_number").agg(*[
+            F.sum(F.when(F.col("session_name") == name, F.col("points")))
+            .alias(column) for name, column in (
+                (RACE, "race_points"), (SPRINT, "sprint_points"))])
+    standings = season_final_standings(championship, sessions).select(
+        "year", "driver_number", F.col("points").alias("standings_points"))
+    sources = computed.unionByName(classified, allowMissingColumns=True) \
+        .unionByName(standings, allowMissingColumns=True)
+    counted = ["computed_points", "race_points", "sprint_points"]
+    season = (sources.filter(F.col("year") <= year_max)
+              .groupBy("year", "driver_number")
+              .agg(*[F.max(c).alias(c) for c in [*counted, "standings_points"]])
+              .na.fill(0, counted))
+    race = F.col("race_points") - F.col("computed_points")
+    total = F.col("standings_points") - F.col("race_points") \
+        - F.col("sprint_points")
+    return season.select(
+        "*", race.alias("race_difference"), total.alias("season_difference"),
+        F.coalesce((race == 0) & (total == 0), F.lit(False)).alias("agrees")) \
+        .orderBy("year", "driver_number")
+
+
 def season_roster(drivers: DataFrame, sessions: DataFrame,
                   years=YEARS) -> DataFrame:
     """Each year's entrants as listed at its first race.  A batch where a
@@ -182,5 +224,5 @@ __all__ = [
     "season_extract",
     "season_final_standings", "season_roster", "wins_podiums",
     "driver_profiles", "top_teams_by_wins", "drivers_by_country",
-    "last_race_per_year", "first_race_per_year",
+    "last_race_per_year", "first_race_per_year", "points_reconciliation",
 ]

@@ -123,17 +123,23 @@ def laps_with_positions(laps: DataFrame, positions: DataFrame,
             .select(*LAP_COLUMNS, "position", "session_type", "year"))
 
 
-def stint_table(stints: DataFrame, drivers: DataFrame, sessions: DataFrame,
-                years=YEARS) -> DataFrame:
-    """Race stints with their length and the driver's acronym, name and team
-    in that same race (so a mid-season team change never repeats a stint)."""
+def race_stints(stints: DataFrame, sessions: DataFrame, years=YEARS
+                ) -> DataFrame:
+    """Distinct race stints with their year and length in laps."""
     races = race_sessions(sessions, years).select("session_key", "year")
-    attrs = driver_attrs(drivers)
     return (unique(in_sessions(stints, races), "stints")
             .join(races, "session_key")
             .withColumn("stint_length",
-                        F.col("lap_end") - F.col("lap_start") + 1)
-            .join(attrs, ["session_key", "driver_number"], "left")
+                        F.col("lap_end") - F.col("lap_start") + 1))
+
+
+def stint_table(stints: DataFrame, drivers: DataFrame, sessions: DataFrame,
+                years=YEARS) -> DataFrame:
+    """Race stints with their length and the driver's acronym, name and team
+    in that same race (so a mid-season team change never repeats a stint)."""
+    return (race_stints(stints, sessions, years)
+            .join(driver_attrs(drivers), ["session_key", "driver_number"],
+                  "left")
             .select(*stints.columns, "year", "stint_length", "name_acronym",
                     "full_name", "team_name"))
 

@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import (
-    exact_mean, gap_label, lap_time_label, present, rounded,
+    exact_mean, exact_percentile, gap_label, lap_time_label, present, rounded,
 )
 from paddock.operators import (
     describe, extreme_row, keep_frequent_keys, null_profile, row_loss,
     value_counts,
 )
 from paddock.operators.ordering import numbered
-from paddock.plans.feed import RACE, driver_attrs, kept_sessions, unique
+from paddock.plans.feed import (
+    RACE, YEARS, driver_attrs, in_sessions, kept_sessions, sessions_where, unique,
+)
 from paddock.sources.schemas import COPY_KEYS, LAP_COLUMNS
 
 # A clean lap has a lap time, all three sector times and the first
@@ -219,6 +221,40 @@ def session_driver_gaps(clean: DataFrame) -> DataFrame:
         "laps")
 
 
+def teammate_gaps(laps: DataFrame, drivers: DataFrame, sessions: DataFrame,
+                  session_name: str = "Qualifying", years=YEARS) -> DataFrame:
+    """Duels between team-mates per year: who had the faster best lap how
+    often, and the median gap (negative when car a is faster).
+
+    Car a has the smaller number.  A team with three cars gives three pairs;
+    cars without a team are left out; equal laps count for neither.
+    """
+    chosen = sessions_where(sessions, (session_name,), years)
+    best = clean_laps(in_sessions(laps, chosen)).groupBy(
+        "session_key", "driver_number").agg(
+            F.min("lap_duration").alias("best_lap"))
+    teams = driver_attrs(in_sessions(drivers, chosen), ("team_name",))
+    # A team enters two or three cars, so its pairs are made from one array.
+    team = (best.join(teams.filter(F.col("team_name").isNotNull()),
+                      ["session_key", "driver_number"])
+            .groupBy("session_key", "team_name").agg(F.sort_array(
+                F.collect_list(F.struct("driver_number", "best_lap")))
+                .alias("cars")))
+    pairs = F.flatten(F.transform("cars", lambda a, i: F.transform(
+        F.slice("cars", i + 2, F.size("cars")),
+        lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    duels = team.select("session_key", "team_name", F.inline(pairs)).join(
+        chosen.select("session_key", "year"), "session_key")
+    a, b = F.col("a.best_lap"), F.col("b.best_lap")
+    gap = (a.cast(TIME_DECIMAL) - b.cast(TIME_DECIMAL)).cast("double")
+    return duels.groupBy(
+        "year", "team_name", F.col("a.driver_number").alias("driver_a"),
+        F.col("b.driver_number").alias("driver_b")).agg(
+            F.count("*").alias("duels"), F.count_if(a < b).alias("a_faster"),
+            F.count_if(b < a).alias("b_faster"),
+            rounded(exact_percentile(gap, 0.5), 4, False).alias("median_gap"))
+
+
 def approx_lap_time_quantiles(clean: DataFrame, sessions: DataFrame,
                               accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of clean lap time per

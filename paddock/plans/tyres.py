@@ -11,7 +11,9 @@ from paddock.operators import (
     collapse_tail, describe, pivot_wide, rank_with_ties, sequence_string,
     share_within,
 )
-from paddock.plans.feed import YEARS
+from paddock.plans.feed import YEARS, in_sessions, race_sessions, unique
+from paddock.plans.laps import TIME_DECIMAL, clean_laps
+from paddock.sources.schemas import COPY_KEYS
 
 # Separator between compounds of a strategy: space, U+2192 (rightwards
 # arrow), space.
@@ -88,14 +90,19 @@ def most_stops(stints: DataFrame, max_rank: int = 2) -> DataFrame:
         .orderBy("year", "rank", "session_key", "driver_number")
 
 
-def strategy_counts(stints: DataFrame) -> DataFrame:
-    """Compounds in stint order per car and race, counted per year, strategy
-    and number of stops; single-stint cars excluded."""
-    per_car = clean_stints(stints).groupBy(*CAR_RACE).agg(
+def car_strategies(stints: DataFrame, keys: list[str] = CAR_RACE
+                   ) -> DataFrame:
+    """Each car's compounds in stint order, and its number of stints."""
+    return clean_stints(stints).groupBy(*keys).agg(
         sequence_string("compound", "stint_number", STRATEGY_SEPARATOR)
         .alias("strategy"),
         F.count("*").alias("_stints"))
-    return (per_car.filter(F.col("_stints") > 1)
+
+
+def strategy_counts(stints: DataFrame) -> DataFrame:
+    """Strategies counted per year and number of stops; single-stint cars
+    excluded."""
+    return (car_strategies(stints).filter(F.col("_stints") > 1)
             .groupBy("year", "strategy",
                      (F.col("_stints") - 1).alias("stops"))
             .agg(F.count("*").alias("drivers"))
@@ -137,3 +144,40 @@ def strategy_dominance(counts: DataFrame,
                           ratio.alias("ratio"),
                           second_name.alias("denominator")) \
         .orderBy("row_order")
+
+
+def tyre_degradation(laps: DataFrame, stints: DataFrame, sessions: DataFrame,
+                     years=YEARS, slowest: str = "1.07") -> DataFrame:
+    """Seconds that a race lap gets slower per lap of tyre age, per circuit
+    and compound.
+
+    A least-squares slope over clean laps with an intercept for each stint, so
+    cars of different speed compare.  Left out are in-laps and laps longer than
+    ``slowest`` times the race's shortest.  The slope is null when no stint has
+    two laps.
+    """
+    races = race_sessions(sessions, years).select("session_key", "location")
+    lap = clean_laps(in_sessions(laps, races)).select(
+        *COPY_KEYS["laps"], "lap_duration")
+    shortest = lap.groupBy("session_key").agg(
+        F.min("lap_duration").alias("_shortest"))
+    limit = F.lit(slowest).cast("decimal(6,4)") \
+        * F.col("_shortest").cast(TIME_DECIMAL)
+    lap = lap.join(shortest, "session_key").filter(
+        F.col("lap_duration").cast(TIME_DECIMAL) <= limit)
+    known = unique(in_sessions(stints, races), "stints").dropna(
+        subset=["lap_start", "lap_end", "compound", "tyre_age_at_start"]) \
+        .drop("meeting_key")
+    driven = lap.join(known, ["session_key", "driver_number"]).filter(
+        (F.col("lap_number") >= F.col("lap_start"))
+        & (F.col("lap_number") < F.col("lap_end")))
+    age = F.col("tyre_age_at_start") + F.col("lap_number") - F.col("lap_start")
+    per_stint = driven.groupBy(*COPY_KEYS["stints"], "compound").agg(
+        F.count("*").alias("laps"),
+        F.regr_sxy("lap_duration", age).alias("_sxy"),
+        F.regr_sxx("lap_duration", age).alias("_sxx"))
+    return (per_stint.join(races, "session_key")
+            .groupBy("location", "compound")
+            .agg(F.count("*").alias("stints"), F.sum("laps").alias("laps"),
+                 F.try_divide(F.sum("_sxy"), F.sum("_sxx"))
+                 .alias("loss_per_lap")))
