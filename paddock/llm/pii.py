@@ -3,7 +3,9 @@
 Every entity gets one surrogate, derived from a key, wherever and however it
 is written, and no two entities share one.  A surrogate looks like what it
 replaces: digits stay digits, letters keep their case and script, separators
-stay in place, and a name follows the gender that its title tells.
+stay in place, and a given name follows the gender that its title tells.  Given
+names and surnames are entities of their own, so whoever is named in full once
+and by surname later stays recognisable as one person.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import text_of
+from paddock.llm.columns import let
 from paddock.llm.storage import stored
 
 _FEMALE = r"(?:Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа|Κυρία)"
@@ -22,7 +24,8 @@ _NAME = r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 # the pattern of a mention, the part of a mention that stays as it is, and
 # whether only digits tell two entities apart.
 KINDS = {
-    "email": (r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
+    # Tried only where a word starts, or long words would take quadratic time.
+    "email": (r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
               r"^(?!)", False),
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|"
                r"api_?key)\b)[\"']? ?[=:] ?[\"']?[\w+/-]{8,}",
@@ -61,20 +64,23 @@ def replace_personal_data(docs: DataFrame, key: str,
     mentions = stored(_described(mentions), "mentions")
     chosen = surrogates(mentions.select("_kind", "_entity"), key)
     replaced = mentions.join(chosen, ["_kind", "_entity"]).groupBy("_id").agg(
-        F.sort_array(F.collect_list(F.struct("_at", F.concat(
+        F.sort_array(F.collect_list(F.struct("_at", "_part", F.concat(
             "_kept", _in_format(F.col("_rest"), F.col("_surrogate"),
                                 F.col("_kind"))).alias("new"))))
         .alias("_new"))
     names = [c for c in docs.columns if c != "n_replaced"]
-    # Text between mentions and the new mentions alternate.
-    between = F.split(F.col(text_column), _ANY, -1)
-    text = F.when(F.col("_new").isNull(), F.col(text_column)).otherwise(
-        F.array_join(F.zip_with(between, F.col("_new"), lambda text, m:
-                                F.concat(text, F.coalesce(m["new"],
-                                                          F.lit("")))), ""))
+    # The text before a mention comes with its first part.
+    text = F.when(F.col("_new").isNull(), F.col(text_column)).otherwise(let(
+        {"between": F.split(F.col(text_column), _ANY, -1),
+         "new": F.col("_new")}, lambda v: F.concat(
+            F.array_join(F.transform(v["new"], lambda m: F.concat(
+                F.when(m["_part"] == 0, F.get(v["between"], m["_at"]))
+                .otherwise(" "), m["new"])), ""),
+            F.element_at(v["between"], -1))))
     return docs.join(replaced, F.col(id_column) == F.col("_id"), "left") \
         .withColumn(text_column, text).withColumn(
-            "n_replaced", F.coalesce(F.size("_new"), F.lit(0)).cast("long")) \
+            "n_replaced", F.coalesce(F.size(F.filter(
+                "_new", lambda m: m["_part"] == 0)), F.lit(0)).cast("long")) \
         .select(*names, "n_replaced")
 
 
@@ -107,7 +113,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _described(mentions: DataFrame) -> DataFrame:
     """Kind of each mention, its constant start, the rest, and the entity:
-    what all ways to write it have in common."""
+    what all ways to write it have in common.  A name has a row for each of
+    its words, the last of which is the surname."""
     mention = F.col("_mention")
     kind, kept, digits = F.lit(None), F.lit(None), F.lit(False)
     for name, (pattern, start, only_digits) in reversed(KINDS.items()):
@@ -120,8 +127,20 @@ def _described(mentions: DataFrame) -> DataFrame:
     rest = F.substring(mention, F.length("_kept") + 1, F.length(mention))
     entity = F.when(F.col("_digits"), F.regexp_replace(rest, r"\D", "")) \
         .when(F.col("_kind") == "email", F.lower(rest)).otherwise(rest)
-    return out.select("_id", "_at", "_kind", "_kept", rest.alias("_rest"),
-                      entity.alias("_entity"))
+    out = out.select("_id", "_at", "_kind", "_kept", rest.alias("_rest"),
+                     entity.alias("_entity"))
+    named = F.col("_kind").isin("female", "male")
+    last = F.col("_part") == F.size(F.split("_rest", " ")) - 1
+    return out.select("*", F.posexplode(F.when(named, F.split("_rest", " "))
+                                        .otherwise(F.array("_rest")))
+                      .alias("_part", "_word")).select(
+        "_id", "_at", "_part",
+        F.when(named & last, "surname").otherwise(F.col("_kind"))
+        .alias("_kind"),
+        F.when(F.col("_part") == 0, F.col("_kept")).otherwise("")
+        .alias("_kept"), F.col("_word").alias("_rest"),
+        F.when(named, F.col("_word")).otherwise(F.col("_entity"))
+        .alias("_entity"))
 
 
 def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
@@ -150,14 +169,12 @@ def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
         F.when(F.length(part) == 3, 100 + F.pmod(number(i), F.lit(100)))
         .when(F.length(part) == 2, 10 + F.pmod(number(i), F.lit(90)))
         .otherwise(1 + F.pmod(number(i), F.lit(9))).cast("string")), ".")
-    name = F.array_join(F.transform(F.split(entity, " "), lambda word, i:
-                                    _name(word, i, kind, number, pick, draw)),
-                        " ")
+    name = _name(entity, kind, pick, draw)
     # Late draws add digits or letters: even a full space then has room.
     more = F.lit("") if draw < 8 else F.array_join(F.transform(
         F.sequence(F.lit(1), F.lit(draw - 7)), lambda i:
         pick("0123456789", i + 1000)), "")
-    return F.when(kind.isin("female", "male"), name) \
+    return F.when(kind.isin("female", "male", "surname"), name) \
         .when(kind == "ip", address if draw < 8 else F.concat(
             F.lit("10."), address)) \
         .when(kind == "email", F.concat(  # the top-level domain stays
@@ -166,17 +183,16 @@ def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
         .otherwise(F.concat(plain, more))
 
 
-def _name(word: Column, i: Column, kind: Column, number, pick, draw: int
-          ) -> Column:
-    """Syllables in the word's script; women's names end in a vowel."""
+def _name(word: Column, kind: Column, pick, draw: int) -> Column:
+    """Syllables in the word's script; men's given names end in a consonant,
+    women's and surnames in a vowel."""
     syllables = F.greatest(F.lit(2), F.floor(F.length(word) / 2)) + draw // 2
     out = F.lit(None)
     for script, (consonants, vowels) in _SYLLABLES.items():
         made = F.concat(F.array_join(F.transform(
             F.sequence(F.lit(1), syllables.cast("int")), lambda j: F.concat(
-                pick(consonants, 100 * i + 2 * j),
-                pick(vowels, 100 * i + 2 * j + 1))), ""),
-            F.when(kind == "male", pick(consonants, 100 * i))
+                pick(consonants, 2 * j), pick(vowels, 2 * j + 1))), ""),
+            F.when(kind == "male", pick(consonants, F.lit(0)))
             .otherwise(F.lit("")))
         out = F.when(word.rlike(rf"^\p{{Is{script}}}"), made).otherwise(out)
     return F.initcap(F.coalesce(out, word))
