@@ -52,7 +52,12 @@ class WordEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Ids of pieces that start at a space; None where white space beside
         that space could belong to a longer token."""
-        pieces = {p for p in pieces if p not in self._ids}
+        pieces = pieces.difference(self._ids)
+        # Most pieces are a word of letters, with or without its space.
+        plain = [p for p in pieces if p[1:].isalpha()
+                 and (p[0] == " " or p[0].isalpha())]
+        self._ids.update(zip(plain, self._encode_words(plain)))
+        pieces.difference_update(plain)
         unclear = {p for p in pieces if p[-1:].isspace()
                    or p[:1] == " " and p[1:2].isspace()}
         self._ids.update(dict.fromkeys(unclear))
