@@ -9,6 +9,8 @@ worker, and the ids are joined.  The result equals encoding the text whole.
 from __future__ import annotations
 
 import os
+import unicodedata
+from functools import cache
 
 import numpy as np
 
@@ -55,7 +57,7 @@ class WordEncoder:
         pieces = pieces.difference(self._ids)
         # Most pieces are a word of letters, with or without its space.
         plain = [p for p in pieces if p[1:].isalpha()
-                 and (p[0] == " " or p[0].isalpha())]
+                 and (p[0] == " " or p[0].isalpha()) and _stays_letter(p[-1])]
         self._ids.update(zip(plain, self._encode_words(plain)))
         pieces.difference_update(plain)
         unclear = {p for p in pieces if p[-1:].isspace()
@@ -65,7 +67,8 @@ class WordEncoder:
         compound = {p: own for p in pieces if len(own := _words(p)) > 1}
         simple = pieces.difference(compound).union(*compound.values())
         simple = {p for p in simple if p not in self._ids and p != "\n"}
-        words = [p for p in simple if p.replace(" ", "", 1).isalpha()]
+        words = [p for p in simple if p.replace(" ", "", 1).isalpha()
+                 and _stays_letter(p[-1])]
         self._ids.update(zip(words, self._encode_words(words)))
         other = list(simple.difference(words))
         self._ids.update(zip(other, self._direct(other)))
@@ -74,8 +77,9 @@ class WordEncoder:
                 self._line_end if p == "\n" else self._ids[p] for p in own])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters: encoded as one list with commas between,
-        whose id no word of letters holds, and cut apart at the commas."""
+        """Ids of words of letters whose last one stays a letter: encoded as
+        one list with commas between, whose id no word of letters holds, and
+        cut apart at the commas."""
         comma = self._tokenizer.encode(",", add_special_tokens=False).ids
         out = []
         for i in range(0, len(words), 1000):
@@ -94,6 +98,14 @@ class WordEncoder:
                     texts, add_special_tokens=False)]
 
 
+@cache
+def _stays_letter(character: str) -> bool:
+    """Whether it is a letter that normalizing and lower-casing do not turn
+    into a letter and a mark, which would join punctuation that follows."""
+    return character.isalpha() and unicodedata.normalize(
+        "NFC", character).lower().isalpha()
+
+
 def _words(piece: str) -> list[str]:
     """Cuts where every supported tokenizer ends a word: around a lone line
     end, and between a letter and closing punctuation."""
@@ -103,7 +115,7 @@ def _words(piece: str) -> list[str]:
             return [*_words(left), line_end, *_words(right)]
         return [piece]
     word = piece.rstrip(_CLOSING)
-    if word != piece and word[-1:].isalpha():
+    if word != piece and _stays_letter(word[-1:]):
         return [word, piece[len(word):]]
     return [piece]
 
