@@ -19,6 +19,14 @@ from paddock.llm.storage import stored
 _FEMALE = r"(?:Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа|Κυρία)"
 _MALE = r"(?:Mr|Herr|Señor|Sr|Monsieur|Господин|Κύριος)"
 _NAME = r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+_IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+_NATIONAL = r"(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+# Where a digit group starts an entity of its own, a longer number ends.
+_SAME = rf"(?!{_IP}|{_NATIONAL})"
+_NO_CARD = (r"(?!(?<!\d)\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})"
+            r"(?!\d|[ -]\d{4}(?!\d)))")
+_IBAN = r"\b[A-Z]{2}\d{2}"
+_ABROAD = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
 
 # Kinds of entities, tried in this order at each place of a text.  Each has
 # the pattern of a mention, the part of a mention that stays as it is, and
@@ -30,13 +38,15 @@ KINDS = {
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|"
                r"api_?key)\b)[\"']? ?[=:] ?[\"']?[\w+/-]{8,}",
                r"^AKIA|^\w+[\"']? ?[=:] ?[\"']?", False),
-    "ip": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", r"^(?!)", False),
-    "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "ip": (_IP, r"^(?!)", False),
+    "iban": (rf"{_IBAN}(?: ?{_SAME}(?!{_IBAN}(?: ?[A-Z0-9]{{4}}){{3}})"
+             rf"[A-Z0-9]{{4}}){{3,7}}(?: ?{_SAME}[A-Z0-9]{{1,3}})?\b",
              r"^[A-Z]{2}", False),
-    "card": (r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", r"^\d", True),
-    "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
-              r"(?:[ .-]?\d{2,4}){1,4}(?!\d)|"
-              r"(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "card": (rf"(?<!\d){_SAME}\d(?:[ -]?{_SAME}\d){{12}}"
+             rf"(?:[ -]?{_SAME}{_NO_CARD}\d){{0,6}}(?!\d)", r"^\d", True),
+    # The second form is for numbers whose own groups look like another entity.
+    "phone": (rf"{_ABROAD}(?:[ .-]?{_SAME}{_NO_CARD}\d{{2,4}}){{1,4}}(?!\d)|"
+              rf"{_ABROAD}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\d)|{_NATIONAL}",
               r"^\+\d", True),
     "female": (r"\b" + _FEMALE + _NAME, r"^\p{L}+\.? ", False),
     "male": (r"\b" + _MALE + _NAME, r"^\p{L}+\.? ", False),
