@@ -5,20 +5,34 @@ is written, and no two entities share one.  A surrogate looks like what it
 replaces: digits stay digits, letters keep their case and script, separators
 stay in place, and a given name follows the gender that its title tells.  Given
 names and surnames are entities of their own, so whoever is named in full once
-and by surname later stays recognisable as one person.
+and by surname later stays recognisable as one person.  A name is found by a
+title before it, in up to eight words, and is then replaced wherever else the
+same document has one of its words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.columns import let
+from paddock.llm.quality import STOP_WORDS
 from paddock.llm.storage import stored
 
 _FEMALE = r"(?:Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа|Κυρία)"
 _MALE = r"(?:Mr|Herr|Señor|Sr|Monsieur|Господин|Κύριος)"
-_NAME = r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+_TITLE = r"^\p{L}+\.? (?:(?:Dr|Prof)\.? )*"
+# Words before a surname that stay as they are, as in "van der Berg".
+_OF = (r"(?:(?:van|von|vom|de|del|della|di|da|do|dos|du|ter|ten|af|av|bin|ibn|"
+       r"al|el) (?:(?:der|den|dem|la|las|los|le) )?)?")
+# What joins the parts of one word: Smith-Jones, Abd-al-Rahman, O'Brien; not
+# the end of "Smith's".
+_JOINT = r"(?:-(?:\p{Ll}{1,3}-)?(?=\p{Lu})|['’](?=\p{Lu}|\p{L}{3}))"
+_WORD = (r"(?:[dl]['’])?\p{Lu}(?:[\p{L}\p{M}]++|(?=" + _JOINT + r"))(?:"
+         + _JOINT + r"[\p{L}\p{M}]++){0,4}")
+_INITIALS = r"\p{Lu}(?:\.-?\p{Lu}){0,3}\.?(?= " + _OF + r"\p{Lu})"
+_PART = f"{_OF}(?:{_WORD}|{_INITIALS})"
+_NAME = rf"\.? (?:(?:Dr|Prof)\.? )*{_PART}(?: {_PART}){{0,7}}"
 _IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 _NATIONAL = r"(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
 # Where a digit group starts an entity of its own, a longer number ends.
@@ -48,10 +62,11 @@ KINDS = {
     "phone": (rf"{_ABROAD}(?:[ .-]?{_SAME}{_NO_CARD}\d{{2,4}}){{1,4}}(?!\d)|"
               rf"{_ABROAD}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\d)|{_NATIONAL}",
               r"^\+\d", True),
-    "female": (r"\b" + _FEMALE + _NAME, r"^\p{L}+\.? ", False),
-    "male": (r"\b" + _MALE + _NAME, r"^\p{L}+\.? ", False),
+    "female": (r"\b" + _FEMALE + _NAME, _TITLE, False),
+    "male": (r"\b" + _MALE + _NAME, _TITLE, False),
 }
 _ANY = "|".join(f"(?:{pattern})" for pattern, _, _ in KINDS.values())
+_TITLED = f"{KINDS['female'][0]}|{KINDS['male'][0]}"
 # Consonants and vowels that names are made of, by script.
 _SYLLABLES = {"Latin": ("bdfgklmnprstvz", "aeiou"),
               "Cyrillic": ("бвгдзклмнпрст", "аеиоу"),
@@ -68,7 +83,8 @@ def replace_personal_data(docs: DataFrame, key: str,
     unchanged, null included.  ``id_column`` must be unique.  The same ``key``
     gives the same surrogates for the same table.
     """
-    found = F.regexp_extract_all(F.col(text_column), F.lit(_ANY), F.lit(0))
+    pattern = _mention_pattern(F.col(text_column))
+    found = F.regexp_extract_all(F.col(text_column), pattern, F.lit(0))
     mentions = docs.select(F.col(id_column).alias("_id"),
                            F.posexplode(found).alias("_at", "_mention"))
     mentions = stored(_described(mentions), "mentions")
@@ -81,7 +97,7 @@ def replace_personal_data(docs: DataFrame, key: str,
     names = [c for c in docs.columns if c != "n_replaced"]
     # The text before a mention comes with its first part.
     text = F.when(F.col("_new").isNull(), F.col(text_column)).otherwise(let(
-        {"between": F.split(F.col(text_column), _ANY, -1),
+        {"between": F.split(F.col(text_column), pattern, -1),
          "new": F.col("_new")}, lambda v: F.concat(
             F.array_join(F.transform(v["new"], lambda m: F.concat(
                 F.when(m["_part"] == 0, F.get(v["between"], m["_at"]))
@@ -121,10 +137,28 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     return done
 
 
+def _mention_pattern(text: Column) -> Column:
+    """What counts as a mention in a text: every kind of entity, and the words
+    of its titled names where they stand alone."""
+    titled = F.regexp_extract_all(text, F.lit(_TITLED), F.lit(0))
+    words = F.flatten(F.transform(titled, lambda name: F.regexp_extract_all(
+        F.regexp_replace(name, _TITLE, ""), F.lit(_WORD), F.lit(0))))
+    # A sentence may start after an initial; its first word is no name.
+    names = F.filter(F.array_distinct(words),
+                     lambda w: ~F.lower(w).isin(*STOP_WORDS))
+    return let({"names": names}, lambda v: F.when(
+        F.size(v["names"]) > 0, F.concat(
+            F.lit(_ANY + r"|(?<![\p{L}\p{M}])(?:"),
+            # A longer name comes before one that it starts with.
+            F.array_join(F.sort_array(v["names"], False), "|"),
+            F.lit(r")(?![\p{L}\p{M}])"))).otherwise(_ANY))
+
+
 def _described(mentions: DataFrame) -> DataFrame:
     """Kind of each mention, its constant start, the rest, and the entity:
     what all ways to write it have in common.  A name has a row for each of
-    its words, the last of which is the surname."""
+    its words, the last of which is the surname; a word without a title is of
+    the kind that it has where the document gives the title."""
     mention = F.col("_mention")
     kind, kept, digits = F.lit(None), F.lit(None), F.lit(False)
     for name, (pattern, start, only_digits) in reversed(KINDS.items()):
@@ -132,25 +166,33 @@ def _described(mentions: DataFrame) -> DataFrame:
         kind = F.when(own, name).otherwise(kind)
         kept = F.when(own, F.regexp_extract(mention, start, 0)).otherwise(kept)
         digits = F.when(own, only_digits).otherwise(digits)
-    out = mentions.withColumn("_kind", kind).withColumn("_kept", kept) \
-        .withColumn("_digits", digits)
+    out = mentions.withColumn("_kind", kind).withColumn(
+        "_kept", F.coalesce(kept, F.lit(""))).withColumn("_digits", digits)
     rest = F.substring(mention, F.length("_kept") + 1, F.length(mention))
     entity = F.when(F.col("_digits"), F.regexp_replace(rest, r"\D", "")) \
-        .when(F.col("_kind") == "email", F.lower(rest)).otherwise(rest)
+        .when(F.col("_kind") == "email", F.lower(rest)) \
+        .when(F.col("_kind").isNull(), F.initcap(rest)).otherwise(rest)
     out = out.select("_id", "_at", "_kind", "_kept", rest.alias("_rest"),
                      entity.alias("_entity"))
     named = F.col("_kind").isin("female", "male")
-    last = F.col("_part") == F.size(F.split("_rest", " ")) - 1
-    return out.select("*", F.posexplode(F.when(named, F.split("_rest", " "))
-                                        .otherwise(F.array("_rest")))
-                      .alias("_part", "_word")).select(
+    words = F.regexp_extract_all("_rest", F.lit(r"(?:\p{Ll}+ )*[^ ]+"), F.lit(0))
+    before = F.regexp_extract("_word", r"^(?:\p{Ll}+ )*", 0)
+    word = F.substring("_word", F.length(before) + 1, F.length("_word"))
+    last = F.col("_part") == F.size(words) - 1
+    out = out.select("*", F.posexplode(F.when(named, words)
+                                       .otherwise(F.array("_rest")))
+                     .alias("_part", "_word")).select(
         "_id", "_at", "_part",
         F.when(named & last, "surname").otherwise(F.col("_kind"))
         .alias("_kind"),
-        F.when(F.col("_part") == 0, F.col("_kept")).otherwise("")
-        .alias("_kept"), F.col("_word").alias("_rest"),
-        F.when(named, F.col("_word")).otherwise(F.col("_entity"))
+        F.concat(F.when(F.col("_part") == 0, F.col("_kept")).otherwise(""),
+                 F.when(named, before).otherwise("")).alias("_kept"),
+        F.when(named, word).otherwise(F.col("_word")).alias("_rest"),
+        F.when(named, F.initcap(word)).otherwise(F.col("_entity"))
         .alias("_entity"))
+    # Of the kinds that a word has in a document, "surname" sorts last.
+    titled = F.max("_kind").over(Window.partitionBy("_id", "_entity"))
+    return out.withColumn("_kind", F.coalesce("_kind", titled))
 
 
 def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
