@@ -66,10 +66,9 @@ def feed_coverage(sessions: DataFrame, feeds: dict[str, DataFrame]
 
 
 def _rows_per_car(name: str, df: DataFrame) -> DataFrame:
-    """Distinct rows and copies per session and car; only the columns that
-    tell rows apart are read."""
-    key = COPY_KEYS.get(name, df.columns)
-    rows = df.groupBy(*key).agg(F.count("*").alias("_times"))
+    """Distinct rows and copies per session and car.  Copies are equal in every
+    column; a corrected row with the same key is a row of its own."""
+    rows = df.groupBy(*df.columns).agg(F.count("*").alias("_times"))
     car = F.col("driver_number") if "driver_number" in df.columns \
         else F.lit(None).cast("bigint")
     return rows.groupBy("session_key", car.alias("driver_number")).agg(

@@ -44,6 +44,15 @@ def test_join_latest(spark):
     assert join_latest(left.limit(0), right, ["k"], "t", "at", ["v"]).count() == 0
 
 
+def test_coverage_counts_a_corrected_lap_as_a_row(spark):
+    times = [(1, 1, 1, 90.0), (1, 1, 1, 90.0), (1, 1, 1, 89.5)]
+    sessions = spark.createDataFrame([(1, "Race", 2024, "Here")], SESSIONS)
+    rows = reports.feed_coverage(sessions, {
+        "drivers": _drivers(spark, [(1, 1, "Red")]),
+        "laps": _laps(spark, times)}).where("feed = 'laps'").collect()
+    assert [(r.n_rows, r.copies) for r in rows] == [(2, 1)]
+
+
 def test_degradation_separates_cars_from_tyres(spark):
     # Car 2 is slower from the start; both lose 0.1 s per lap of age.
     times = [(1, car, n, base + 0.1 * n) for car, base in ((1, 90.0), (2, 92.0))
