@@ -1,6 +1,6 @@
 """Preparation of language-model training data on Spark.
 
-Each module is one operator over tables of documents, web pages or chats:
+Each module is one operator over tables of documents, web pages, chats or vectors:
 
 * ``fingerprints``  order-sensitive MinHash signatures of texts
 * ``token_files``   token ids in length-delimited, checksummed record files
@@ -12,6 +12,9 @@ Each module is one operator over tables of documents, web pages or chats:
 * ``pii``           personal data replaced by consistent surrogates
 * ``simhash``       near copies found through error-correcting keys
 * ``mixing``        a training order that mixes sources by weight
+* ``licenses``      licence notices found through their rarest words
+* ``spelling``      words that one letter tells apart, and their usual form
+* ``negatives``     hard negatives for training on vectors
 
 ``jobs`` applies them to the landed tables.
 """

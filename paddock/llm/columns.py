@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -28,3 +28,22 @@ def text_of(name: str) -> Column:
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
     return F.filter(F.split(text, WHITE_SPACE, -1), lambda w: w != "")
+
+
+def packed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``columns`` beside ``row``, a struct of all of ``docs``' own columns, so
+    that no name of theirs can clash with one that an operator uses."""
+    return docs.select(F.struct(*docs.columns).alias("row"),
+                       *[c.alias(name) for name, c in columns.items()])
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` out of ``row``, then all others of ``rows``.
+
+    An own column is replaced by one of that name; ``changed`` columns keep
+    their place.
+    """
+    added = [c for c in rows.columns if c != "row"]
+    own = [changed.get(c, F.col("row")[c]).alias(c)
+           for c in docs.columns if c not in added]
+    return rows.select(*own, *added)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (line_dedup, mixing, packing, pii, quality, simhash,
-                         token_files, warc)
+from paddock.llm import (licenses, line_dedup, mixing, packing, pii, quality,
+                         simhash, token_files, warc)
 from paddock.llm.columns import text_of, words_of
 from paddock.llm.storage import new_folder, stored
 from paddock.sources.readers import table_path
@@ -113,3 +113,19 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("source").eqNullSafe(F.col("_s"))).select(
         "doc_id", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents name, and the notices that they hold."""
+    scanned = licenses.scan_licenses(_documents(spark, data_dir))
+    first = F.transform("places", lambda p: p["first"])
+    named = F.transform("places", lambda p: p["label"])
+
+    def listed(labels) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return scanned.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, "notices")).alias("labels"), "score")
