@@ -37,13 +37,13 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
                        *[c.alias(name) for name, c in columns.items()])
 
 
-def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
-    """The columns of ``docs`` out of ``row``, then all others of ``rows``.
-
-    An own column is replaced by one of that name; ``changed`` columns keep
-    their place.
-    """
-    added = [c for c in rows.columns if c != "row"]
+def unpacked(rows: DataFrame, docs: DataFrame,
+             added: dict[str, Column] | None = None,
+             changed: dict[str, Column] | None = None) -> DataFrame:
+    """The columns of ``docs`` out of ``row``, some with ``changed`` values,
+    and behind them the ``added`` ones, which replace own columns of their
+    names."""
+    added, changed = added or {}, changed or {}
     own = [changed.get(c, F.col("row")[c]).alias(c)
            for c in docs.columns if c not in added]
-    return rows.select(*own, *added)
+    return rows.select(*own, *[c.alias(name) for name, c in added.items()])

@@ -8,6 +8,7 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +79,11 @@ def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def hide_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with surrogates for personal data and secrets.
 
-    ``PII_KEY`` in the environment keeps surrogates secret between runs.
+    They are derived from the secret ``PII_KEY`` of the environment, so runs
+    with one key agree.  Without it every run draws a key of its own.
     """
-    return pii.replace_personal_data(
-        _documents(spark, data_dir), key=os.environ.get("PII_KEY", "paddock"))
+    key = os.environ.get("PII_KEY") or secrets.token_hex(32)
+    return pii.replace_personal_data(_documents(spark, data_dir), key)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

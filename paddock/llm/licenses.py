@@ -184,12 +184,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
         lambda s: s["share"] > 0)
     rated = scanned.select("row", "n_words", places.alias("places"),
                            verified.alias("rated"))
-    return unpacked(rated.select(
-        "row", "n_words", "places", F.array_sort(F.array_distinct(F.transform(
+    return unpacked(rated, docs, {
+        "n_words": F.col("n_words"), "places": F.col("places"),
+        "notices": F.array_sort(F.array_distinct(F.transform(
             F.filter("rated", lambda s: s["share"] >= min_share),
-            lambda s: s["label"]))).alias("notices"),
-        F.coalesce(F.array_max(F.transform("rated", lambda s: s["share"])),
-                   F.lit(0.0)).alias("score")), docs)
+            lambda s: s["label"]))),
+        "score": F.coalesce(F.array_max(F.transform(
+            "rated", lambda s: s["share"])), F.lit(0.0))})
 
 
 def _split(text: str) -> list[str]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import let, text_of
+from paddock.llm.columns import let, packed, text_of, unpacked
 from paddock.llm.storage import stored
 
-_EDGES = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
+# Not $, which also matches before a last line end of any script.
+_EDGES = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z"
 
 
 def line_key(line: Column) -> Column:
@@ -51,17 +52,15 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10,
         F.sort_array(F.collect_list("_position")).alias("_dropped"))
 
     # Whole runs of lines between dropped positions are copied at once.
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*names).join(
-        dropped, F.col(id_column) == F.col("_id"), "left")
+    joined = packed(docs, _id=F.col(id_column)).join(dropped, "_id", "left")
+    text = F.coalesce(F.col("row")[text_column].cast("string"), F.lit(""))
     all_lines = F.split(text, "\n", -1)
-    return joined.select(
-        *[c for c in names if c != text_column],
-        F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(
-            _between(all_lines, F.col("_dropped")), "\n")).alias(text_column),
-        F.size(all_lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")
-        .alias("n_dropped")).select(*names, "n_lines", "n_dropped")
+    kept = F.when(F.col("_dropped").isNull(), text).otherwise(
+        F.array_join(_between(all_lines, F.col("_dropped")), "\n"))
+    return unpacked(joined, docs, {
+        "n_lines": F.size(all_lines).cast("long"),
+        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")},
+        {text_column: kept})
 
 
 def _between(lines: Column, dropped: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import words_of
+from paddock.llm.columns import packed, unpacked
 from paddock.llm.storage import stored
 
 _SPAN = 20_000  # documents or slots that one window numbers
@@ -94,21 +94,14 @@ def mix_sources(docs: DataFrame, targets: DataFrame, block: int = 1000,
 def mixed_documents(docs: DataFrame, slots: DataFrame) -> DataFrame:
     """The documents in training order, with the columns of ``docs``.
 
-    A document appears once for each pass that takes it, where its first slot
-    is.  If a pass takes only part of it, the text ends after those words.
-    ``docs`` must be unique by ``doc_id`` and hold ``text``.
+    A document appears whole, once for each pass that takes any of it, where
+    its first slot is.  The last document of a source may thus exceed the
+    source's target.  ``docs`` must be unique by ``doc_id``.
     """
-    passes = slots.groupBy("doc_id", "pass").agg(
-        F.min("slot").alias("_slot"), F.sum("words").alias("_words"))
-    text = F.col("text")
-    after_words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(after_words, F.lit(1), F.col("_words").cast(
-        "int")), "")
-    names = docs.columns
-    return docs.join(passes.drop("pass"), "doc_id").withColumn(
-        "text", F.when(F.col("_words") < F.size(words_of(text)), cut)
-        .otherwise(text)).repartitionByRange("_slot") \
-        .sortWithinPartitions("_slot", "doc_id").select(*names)
+    passes = slots.groupBy("doc_id", "pass").agg(F.min("slot").alias("slot"))
+    rows = packed(docs, doc_id=F.col("doc_id")).join(passes, "doc_id")
+    return unpacked(rows.repartitionByRange("slot").sortWithinPartitions(
+        "slot", "doc_id").select("row"), docs)
 
 
 def schedule(wanted: DataFrame, block: int) -> DataFrame:

@@ -8,6 +8,12 @@ names and surnames are entities of their own, so whoever is named in full once
 and by surname later stays recognisable as one person.  A name is found by a
 title before it, in up to eight words, and is then replaced wherever else the
 same document has one of its words.
+
+Not found: names that no title precedes anywhere in the document, postal
+addresses, and numbers in other forms than those below.  A telephone number
+with an area code's zero right behind another number counts as part of it.  One number with and
+without its country code, or one IPv6 address in short and in full, counts as
+two entities.
 """
 
 from __future__ import annotations
@@ -15,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import let
+from paddock.llm.columns import let, packed, unpacked
 from paddock.llm.quality import STOP_WORDS
 from paddock.llm.storage import stored
 
@@ -35,6 +41,11 @@ _PART = f"{_OF}(?:{_WORD}|{_INITIALS})"
 _NAME = rf"\.? (?:(?:Dr|Prof)\.? )*{_PART}(?: {_PART}){{0,7}}"
 _IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 _NATIONAL = r"(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+# With the zero that starts an area code: (020) 7946 0958, 01 23 45 67 89.
+_AREA = (r"(?<!\d)(?:\(0\d{1,4}\) ?\d{3,4}[ -]?\d{3,4}|"
+         r"0\d{2,4}[ -]\d{3,4}[ -]?\d{3,4}|0\d(?:[ .]\d\d){4})(?!\d)")
+_CHAR = r"\p{L}\p{M}\p{N}"
+_LOCAL = rf"[{_CHAR}_.%+-]"
 # Where a digit group starts an entity of its own, a longer number ends.
 _SAME = rf"(?!{_IP}|{_NATIONAL})"
 _NO_CARD = (r"(?!(?<!\d)\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})"
@@ -47,12 +58,19 @@ _ABROAD = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
 # whether only digits tell two entities apart.
 KINDS = {
     # Tried only where a word starts, or long words would take quadratic time.
-    "email": (r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
-              r"^(?!)", False),
+    # No part is tried in two ways, so a domain may have any length.
+    "email": (rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@(?:[{_CHAR}-]++\.(?=[{_CHAR}]))++"
+              rf"\p{{L}}[{_CHAR}]++(?:-++[{_CHAR}]++)*+", r"^(?!)", False),
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|"
                r"api_?key)\b)[\"']? ?[=:] ?[\"']?[\w+/-]{8,}",
                r"^AKIA|^\w+[\"']? ?[=:] ?[\"']?", False),
     "ip": (_IP, r"^(?!)", False),
+    # Eight groups, or fewer around a double colon; with a digit at least.
+    "ipv6": (r"(?<![\w:])(?=[A-Fa-f:]*+\d)(?=[0-9A-Fa-f:]{0,35}::|"
+             r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f])"
+             r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])",
+             r"^(?!)", False),
+    "ssn": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", r"^(?!)", True),
     "iban": (rf"{_IBAN}(?: ?{_SAME}(?!{_IBAN}(?: ?[A-Z0-9]{{4}}){{3}})"
              rf"[A-Z0-9]{{4}}){{3,7}}(?: ?{_SAME}[A-Z0-9]{{1,3}})?\b",
              r"^[A-Z]{2}", False),
@@ -60,7 +78,8 @@ KINDS = {
              rf"(?:[ -]?{_SAME}{_NO_CARD}\d){{0,6}}(?!\d)", r"^\d", True),
     # The second form is for numbers whose own groups look like another entity.
     "phone": (rf"{_ABROAD}(?:[ .-]?{_SAME}{_NO_CARD}\d{{2,4}}){{1,4}}(?!\d)|"
-              rf"{_ABROAD}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\d)|{_NATIONAL}",
+              rf"{_ABROAD}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\d)|{_NATIONAL}|"
+              rf"{_AREA}",
               r"^\+\d", True),
     "female": (r"\b" + _FEMALE + _NAME, _TITLE, False),
     "male": (r"\b" + _MALE + _NAME, _TITLE, False),
@@ -81,8 +100,11 @@ def replace_personal_data(docs: DataFrame, key: str,
 
     Adds ``n_replaced``, the number of mentions.  Texts without a mention are
     unchanged, null included.  ``id_column`` must be unique.  The same ``key``
-    gives the same surrogates for the same table.
+    gives the same surrogates for the same table; whoever knows it can test
+    guesses, so it must be secret.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     pattern = _mention_pattern(F.col(text_column))
     found = F.regexp_extract_all(F.col(text_column), pattern, F.lit(0))
     mentions = docs.select(F.col(id_column).alias("_id"),
@@ -94,20 +116,19 @@ def replace_personal_data(docs: DataFrame, key: str,
             "_kept", _in_format(F.col("_rest"), F.col("_surrogate"),
                                 F.col("_kind"))).alias("new"))))
         .alias("_new"))
-    names = [c for c in docs.columns if c != "n_replaced"]
+    rows = packed(docs, _id=F.col(id_column)).join(replaced, "_id", "left")
+    own = F.col("row")[text_column]
     # The text before a mention comes with its first part.
-    text = F.when(F.col("_new").isNull(), F.col(text_column)).otherwise(let(
-        {"between": F.split(F.col(text_column), pattern, -1),
+    text = F.when(F.col("_new").isNull(), own).otherwise(let(
+        {"between": F.split(own, _mention_pattern(own), -1),
          "new": F.col("_new")}, lambda v: F.concat(
             F.array_join(F.transform(v["new"], lambda m: F.concat(
                 F.when(m["_part"] == 0, F.get(v["between"], m["_at"]))
                 .otherwise(" "), m["new"])), ""),
             F.element_at(v["between"], -1))))
-    return docs.join(replaced, F.col(id_column) == F.col("_id"), "left") \
-        .withColumn(text_column, text).withColumn(
-            "n_replaced", F.coalesce(F.size(F.filter(
-                "_new", lambda m: m["_part"] == 0)), F.lit(0)).cast("long")) \
-        .select(*names, "n_replaced")
+    return unpacked(rows, docs, {"n_replaced": F.coalesce(F.size(F.filter(
+        "_new", lambda m: m["_part"] == 0)), F.lit(0)).cast("long")},
+        {text_column: text})
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -170,7 +191,7 @@ def _described(mentions: DataFrame) -> DataFrame:
         "_kept", F.coalesce(kept, F.lit(""))).withColumn("_digits", digits)
     rest = F.substring(mention, F.length("_kept") + 1, F.length(mention))
     entity = F.when(F.col("_digits"), F.regexp_replace(rest, r"\D", "")) \
-        .when(F.col("_kind") == "email", F.lower(rest)) \
+        .when(F.col("_kind").isin("email", "ipv6"), F.lower(rest)) \
         .when(F.col("_kind").isNull(), F.initcap(rest)).otherwise(rest)
     out = out.select("_id", "_at", "_kind", "_kept", rest.alias("_rest"),
                      entity.alias("_entity"))
@@ -192,7 +213,8 @@ def _described(mentions: DataFrame) -> DataFrame:
         .alias("_entity"))
     # Of the kinds that a word has in a document, "surname" sorts last.
     titled = F.max("_kind").over(Window.partitionBy("_id", "_entity"))
-    return out.withColumn("_kind", F.coalesce("_kind", titled))
+    # What is a mention only beside its neighbours in the text is like no kind.
+    return out.withColumn("_kind", F.coalesce("_kind", titled, F.lit("other")))
 
 
 def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
@@ -208,12 +230,17 @@ def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
             number(i), F.lit(len(alphabet))).cast("int") + 1, F.lit(1))
 
     def other(c: Column, i: Column) -> Column:
-        hexadecimal = entity.rlike("^[0-9a-f]{16,}$")
-        return (F.when(c.rlike(r"^\d$"), pick("0123456789", i))
-                .when(hexadecimal, pick("abcdef", i))
+        hexadecimal = (kind == "ipv6") | entity.rlike("^[0-9a-f]{16,}$")
+        plain = (F.when(c.rlike(r"^\d$"), pick("0123456789", i))
+                .when(hexadecimal & c.rlike("^[a-f]$"), pick("abcdef", i))
                 .when(c.rlike("^[a-z]$"), pick("abcdefghijklmnopqrstuvwxyz", i))
-                .when(c.rlike("^[A-Z]$"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
-                .otherwise(c))
+                .when(c.rlike("^[A-Z]$"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)))
+        for script, (consonants, vowels) in _SYLLABLES.items():
+            plain = plain.when(c.rlike(rf"^\p{{Is{script}}}$"),
+                               pick(consonants + vowels, i))
+        # Letters of further scripts become Latin ones, marks go.
+        return plain.when(c.rlike(r"^[\p{L}\p{N}]$"), pick("aeiou", i)) \
+            .when(c.rlike(r"^\p{M}$"), "").otherwise(c)
 
     plain = F.array_join(F.transform(characters, other), "")
     # An octet of an address stays below 200, without a leading zero.
@@ -230,8 +257,8 @@ def _draw(kind: Column, entity: Column, key: str, draw: int) -> Column:
         .when(kind == "ip", address if draw < 8 else F.concat(
             F.lit("10."), address)) \
         .when(kind == "email", F.concat(  # the top-level domain stays
-            more, F.regexp_replace(plain, r"\.\w+$", ""),
-            F.regexp_extract(entity, r"\.\w+$", 0))) \
+            more, F.regexp_replace(plain, r"\.[^.]*$", ""),
+            F.regexp_extract(entity, r"\.[^.]*$", 0))) \
         .otherwise(F.concat(plain, more))
 
 
@@ -258,6 +285,6 @@ def _in_format(rest: Column, surrogate: Column, kind: Column) -> Column:
             F.array_join(F.slice(parts, F.lit(1), i + 1), ""), r"\D", "")),
             F.lit(1))).otherwise(p))
     count = F.length(F.regexp_replace(rest, r"\D", ""))
-    return F.when(kind.isin("card", "phone"), F.concat(
+    return F.when(kind.isin("card", "phone", "ssn"), F.concat(
         F.array_join(digits, ""), F.substring(
             surrogate, count + 1, F.length(surrogate)))).otherwise(surrogate)

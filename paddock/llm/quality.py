@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.columns import WHITE_SPACE, let, text_of, words_of
+from paddock.llm.columns import (
+    WHITE_SPACE, let, packed, text_of, unpacked, words_of)
 
 # Frequent function words of English, German, Spanish and French.
 STOP_WORDS = (
@@ -39,10 +40,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines",
           "n_repeat_words")
 # What a rule may bound, over the counts of a document.
 MEASURES = {
-    "mean_word_length": "word_chars / n_words",
-    "symbol_ratio": "n_symbols / n_words",
-    "exclamation_ratio": "_exclamations / n_words",
-    "stop_word_ratio": "_stop_words / n_words",
+    "mean_word_length": "try_divide(word_chars, n_words)",
+    "symbol_ratio": "try_divide(n_symbols, n_words)",
+    "exclamation_ratio": "try_divide(_exclamations, n_words)",
+    "stop_word_ratio": "try_divide(_stop_words, n_words)",
     "duplicate_line_ratio": "n_dup_lines / _lines",
 }
 
@@ -57,32 +58,32 @@ def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
     ``n_repeat_words`` (words in three-word windows that occur twice or
     more), ``base_failed`` (fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them repeated) and ``kept``: the base holds and
-    every rule passes.  A null or empty text has no words and fails.  Columns
-    of ``docs`` with these names are replaced.
+    every rule passes.  A rule about words does not bind a text without any,
+    such as a null one, which fails unless ``min_words`` is 0.  Columns of
+    ``docs`` with these names are replaced.
+
+    The stop-word rule knows English, German, Spanish and French.  For prose
+    in other languages leave it out of ``rules``, or nearly all is rejected.
     """
     text = text_of(text_column)
     counts = let({"words": words_of(text),
                   "lines": F.filter(F.split(text, "\n", -1), lambda line:
                                     line.rlike(r"[^\x20\x09-\x0D]"))},
                  _count)
-    added = (*COUNTS, "base_failed", "kept")
-    names = [c for c in docs.columns if c not in added]
-    counted = docs.select(
-        *names, counts.alias("_c"),
-        F.length(F.regexp_replace(text, WHITE_SPACE, "")).alias("word_chars"),
-        _occurrences(text, "#*$%&|<>").alias("n_symbols"),
-        _occurrences(text, "!").alias("_exclamations")
-    ).select("*", "_c.*").drop("_c")
-    for name in COUNTS:
-        counted = counted.withColumn(name, F.col(name).cast("long"))
+    counted = packed(
+        docs, c=counts,
+        word_chars=F.length(F.regexp_replace(text, WHITE_SPACE, "")),
+        n_symbols=_occurrences(text, "#*$%&|<>"),
+        _exclamations=_occurrences(text, "!")).select("*", "c.*").drop("c")
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    passed = [F.expr(MEASURES[r.measure]).between(r.low, r.high)
-              for r in rules]
+    passed = [F.coalesce(F.expr(MEASURES[r.measure]).between(r.low, r.high),
+                         F.lit(True)) for r in rules]
     verdict = F.when(failed, False).otherwise(
         reduce(Column.__and__, passed, F.lit(True)))
-    return counted.select(*names, *COUNTS, failed.alias("base_failed"),
-                          verdict.alias("kept"))
+    return unpacked(counted, docs, {
+        **{name: F.col(name).cast("long") for name in COUNTS},
+        "base_failed": failed, "kept": verdict})
 
 
 def _occurrences(text: Column, characters: str) -> Column:
@@ -138,6 +139,5 @@ def _covered(v: Column) -> Column:
 def keep_good(docs: DataFrame, text_column: str = "text", **settings
               ) -> DataFrame:
     """The documents that pass, with all of their own columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("_row"),
-                       F.col(text_column).alias("text"))
-    return measure_quality(rows, **settings).where("kept").select("_row.*")
+    rows = packed(docs, text=F.col(text_column))
+    return unpacked(measure_quality(rows, **settings).where("kept"), docs)

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.columns import packed, unpacked
 from paddock.llm.components import components
 from paddock.llm.storage import stored
 
@@ -129,8 +130,9 @@ def keep_one(docs: DataFrame, **settings) -> DataFrame:
     """The document with the smallest id of every group of near copies."""
     id_column = settings.get("id_column", "doc_id")
     first = near_copies(docs, **settings).where("doc_id = component_id") \
-        .select(F.col("doc_id").alias("_kept"))
-    return docs.join(first, F.col(id_column) == F.col("_kept"), "left_semi")
+        .select("doc_id")
+    rows = packed(docs, doc_id=F.col(id_column).cast("long"))
+    return unpacked(rows.join(first, "doc_id", "left_semi"), docs)
 
 
 def codewords(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
