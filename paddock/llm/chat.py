@@ -1,7 +1,7 @@
 """Conversations as marked-up training text.
 
 A turn's content is a list of typed parts.  A visitor for each type turns a
-part into text: text parts are escaped, attachments become a placeholder, and
+part into text: texts are escaped, attachments become a placeholder, and
 their address and the number of tokens that the placeholder stands for are
 recorded in order.
 """
@@ -73,7 +73,7 @@ def _visit(part: Column, template: Template) -> Column:
     """A part as text, with its attachment where it is one."""
     content, tokens = F.when(
         part["type"] == "text",
-        escape(F.coalesce(part["text"], F.lit("")))), F.lit(None)
+        F.coalesce(part["text"], F.lit(""))), F.lit(None)
     for kind, cost in _visitors(template).items():
         own = part["type"] == kind
         content = content.when(own, F.lit(f"<|{kind}|>"))
@@ -82,6 +82,24 @@ def _visit(part: Column, template: Template) -> Column:
                     part["uri"].alias("uri"), tokens.alias("tokens"))
 
 
+def _joined(parts: Column) -> Column:
+    """The contents of a turn.  Neighbouring texts are escaped as one, so that
+    they cannot make up a control string together."""
+    def add(made: Column, part: Column) -> Column:
+        content = F.coalesce(part["content"], F.raise_error(F.concat(
+            F.lit("unknown content type: "),
+            F.coalesce(part["type"], F.lit("null")))))
+        is_text = part["type"] == "text"
+        return F.struct(
+            F.when(is_text, made["done"]).otherwise(F.concat(
+                made["done"], escape(made["text"]), content)).alias("done"),
+            F.when(is_text, F.concat(made["text"], content)).otherwise("")
+            .alias("text"))
+    return F.aggregate(
+        parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")),
+        add, lambda made: F.concat(made["done"], escape(made["text"])))
+
+
 def format_chats(turns: DataFrame, template: Template = Template(),
                  id_column: str = "conv_id", turn_column: str = "turn",
                  role_column: str = "role", parts_column: str = "parts",
@@ -104,10 +122,7 @@ def format_chats(turns: DataFrame, template: Template = Template(),
     rows = turns.select(
         F.col(id_column).alias("conv_id"), F.col(turn_column).alias("_turn"),
         role.alias("_role"), parts.alias("_parts"))
-    rows = rows.withColumn("_content", F.array_join(F.transform(
-        "_parts", lambda p: F.coalesce(p["content"], F.raise_error(F.concat(
-            F.lit("unknown content type: "),
-            F.coalesce(p["type"], F.lit("null")))))), ""))
+    rows = rows.withColumn("_content", _joined(F.col("_parts")))
     head = F.concat(F.lit(template.start), escape(F.col("_role")),
                     F.lit(template.separator))
     rows = rows.withColumn("_head", head).withColumn("_text", F.concat(

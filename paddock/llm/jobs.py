@@ -35,7 +35,7 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     index = token_files.write_token_files(
         _documents(spark, data_dir), folder,
-        tokenizer_file("byte_bpe_50k.json"), end_id=2)
+        tokenizer_file("byte_bpe_50k.json"), end_id=2, special_tokens=True)
     records = token_files.read_token_files(spark, folder, index)
     return records.select(
         "doc_id", "start",
@@ -65,7 +65,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as training sequences of 1, 2, 4, ... 2,048 tokens."""
     return packing.pack_documents(
         _documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"),
-        end_id=1).select(
+        end_id=1, special_tokens=True).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
 

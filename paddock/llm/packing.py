@@ -25,7 +25,8 @@ _SLICE = 256
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
                    longest: int = 2048, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text",
+                   special_tokens: bool = False) -> DataFrame:
     """One row per sequence, stored in a folder for each length.
 
     ``longest`` must be a power of two.  ``end_id`` ends every document, so a
@@ -33,7 +34,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
     ``docs`` appears, repeated rows included.  Columns: ``sequence_id``
     (unique), ``doc_id``, ``start`` (the document's ids before the piece),
     ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit integers) and
-    ``length``, the bucket.  Only the two named columns of ``docs`` are read.
+    ``length``, the bucket.  ``special_tokens`` tells whether their strings in
+    a text stand for them.  Only the two named columns of ``docs`` are read.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -42,7 +44,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, special_tokens).encode
         for batch in batches:
             for i in range(0, batch.num_rows, _SLICE):
                 some = batch.slice(i, _SLICE)

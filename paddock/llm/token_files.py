@@ -37,11 +37,13 @@ _MASK_DELTA = 0xa282ead8
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str,
                       end_id: int, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
+                      text_column: str = "text",
+                      special_tokens: bool = False) -> DataFrame:
     """Encode whole texts and write one record for each document.
 
     Files and the records in them ascend by ``id_column``.  ``end_id`` is
-    appended to every document; a null text counts as empty.  Returns the
+    appended to every document; a null text counts as empty.
+    ``special_tokens`` tells whether their strings in a text stand for them.  Returns the
     offset index; its ``start`` is the number of ids before the document.
     Only the two named columns are read, whatever else ``docs`` holds; an
     empty table gives an empty index and no files.
@@ -52,7 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
         part, position, before, out = TaskContext.get().partitionId(), 0, 0, None
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, special_tokens)
         width = 2 if max(encode.size, end_id + 1) <= 65536 else 4
         name = f"part-{part:05d}-{uuid.uuid4().hex}.tfrecord"
         for batch in batches:

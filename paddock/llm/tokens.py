@@ -20,15 +20,18 @@ _encoders: dict = {}
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file; strings of special tokens in
-    a text are ordinary text.  At most ``CACHED_WORDS`` pieces and those of
-    one call are kept."""
+    """Encodes texts with a ``tokenizers`` file.  Strings of special tokens in
+    a text are ordinary text, or with ``special_tokens`` those tokens, as the
+    tokenizers library has it unless told otherwise.  At most ``CACHED_WORDS``
+    pieces and those of one call are kept."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = not special_tokens
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [t.content for t in added if special_tokens]
         self._ids: dict[str, bytes | None] = {}
         self._line_end = self._direct(["\n"])[0]
         self.size = self._tokenizer.get_vocab_size()
@@ -44,7 +47,8 @@ class WordEncoder:
         out = []
         for text, pieces in zip(texts, cut):
             try:
-                if text and "\0" in text:
+                if text and ("\0" in text
+                             or any(t in text for t in self._special)):
                     raise TypeError
                 out.append(b"".join(map(known, pieces)))
             except TypeError:  # a piece that only its neighbours can settle
@@ -120,8 +124,9 @@ def _words(piece: str) -> list[str]:
     return [piece]
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, special_tokens: bool = False) -> WordEncoder:
     """The encoder of this worker process for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    key = path, special_tokens
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(*key)
+    return _encoders[key]
