@@ -1,5 +1,5 @@
 """Command line: ``python -m paddock QUERY DATA_DIR [--show N]`` prints a
-query's result, ``--set year=2024`` (repeatable) sets one of its parameters, and
+query's result, ``--set year=2024`` (repeatable) sets one of its parameters (``years=2023,2024`` a list), and
 ``python -m paddock sql_over_tables DATA_DIR --set "query=SELECT ..."`` runs SQL;
 ``python -m paddock pipeline DATA_DIR OUT_DIR`` stores the
 curated tables and writes the exports."""
@@ -33,10 +33,17 @@ def main(argv=None) -> None:
     if fn is None or args.query.startswith("_"):
         parser.error(f"unknown query {args.query!r}")
     settings = dict(pair.split("=", 1) for pair in args.set)
-    settings = {name: int(value) if value.lstrip("-").isdigit() else value
-                for name, value in settings.items()}
+    settings = {name: _value(name, text) for name, text in settings.items()}
     fn(spark, args.data_dir, **settings).show(args.show, truncate=False)
 
 
+def _value(name: str, text: str):
+    """A number or a text; for ``names`` and ``years`` a list of them, parted
+    by commas."""
+    if name in ("names", "years"):
+        return [_value("", part) for part in text.split(",")]
+    return int(text) if text.lstrip("-").isdigit() else text
+
+
 if __name__ == "__main__":
     main()

@@ -9,13 +9,18 @@ stored tables and CSV exports the analyses feed are written by
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
     championship, curated, ingest, laps, pits, reports, tyres,
 )
 from paddock.plans import weather as wx
-from paddock.sources import read_table
+from paddock.plans.feed import YEARS
+from paddock.session import scratch_dir, state_dir
+from paddock.sources import query_frames, read_table
 from paddock.sources.readers import path_exists, table_path
 from paddock.sources.schemas import TABLES
 
@@ -37,8 +42,8 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 # Curated tables -----------------------------------------------------------
 
-def session_calendar(spark, data_dir):
-    return curated.session_calendar(*_t(spark, data_dir, "sessions"))
+def session_calendar(spark, data_dir, years=YEARS):
+    return curated.session_calendar(*_t(spark, data_dir, "sessions"), years)
 
 
 def circuit_sessions(spark, data_dir, location: str = "Porto Sereno",
@@ -126,16 +131,21 @@ def wind_vectors(spark, data_dir):
 
 
 def _buckets(spark, data_dir):
+    """Five-minute means from the table kept for ``data_dir``, in which only
+    days with new readings are computed."""
     w, s = _t(spark, data_dir, "weather", "sessions")
-    return wx.weather_buckets(w, s), s
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    path = state_dir(spark, "weather-buckets", tag)
+    wx.refresh_buckets(w, path)
+    return wx.stored_buckets(spark, path, s), s
 
 
 def hottest_years(spark, data_dir):
     return wx.hottest_years(*_buckets(spark, data_dir))
 
 
-def hottest_circuits(spark, data_dir):
-    return wx.hottest_circuits(*_buckets(spark, data_dir))
+def hottest_circuits(spark, data_dir, k: int = 5):
+    return wx.hottest_circuits(*_buckets(spark, data_dir), k)
 
 
 def air_vs_track(spark, data_dir):
@@ -191,12 +201,13 @@ def driver_profiles(spark, data_dir, year: int = 2025):
     return championship.driver_profiles(roster, wins, champ, sessions, year)
 
 
-def top_teams_by_wins(spark, data_dir):
-    return championship.top_teams_by_wins(driver_profiles(spark, data_dir))
+def top_teams_by_wins(spark, data_dir, year: int = 2025, k: int = 3):
+    return championship.top_teams_by_wins(
+        driver_profiles(spark, data_dir, year), year, k)
 
 
-def drivers_by_country(spark, data_dir):
-    return championship.drivers_by_country(driver_profiles(spark, data_dir))
+def drivers_by_country(spark, data_dir, k: int | None = None):
+    return championship.drivers_by_country(driver_profiles(spark, data_dir), k)
 
 
 def points_reconciliation(spark, data_dir):
@@ -230,15 +241,23 @@ def clean_laps(spark, data_dir):
     return _clean(spark, data_dir)
 
 
-def sql_over_tables(spark, data_dir, query: str = LAP_OVERVIEW):
-    """One SQL query over the feed's tables, each a view under its own name,
-    and ``laps_clean``."""
-    for name in TABLES:
-        path = table_path(data_dir, name)
-        if path_exists(spark, path):
-            spark.read.parquet(path).createOrReplaceTempView(name)
-    _clean(spark, data_dir).createOrReplaceTempView("laps_clean")
-    return spark.sql(query)
+def sql_over_tables(spark, data_dir, query: str = LAP_OVERVIEW,
+                    clean_laps_path: str | None = None):
+    """One SQL query over the feed's tables by their names, and over
+    ``laps_clean``, the stored table of clean laps.
+
+    That table is read from ``clean_laps_path``, where ``paddock.pipeline``
+    keeps it as ``tables/clean_laps``; without a path it is stored first."""
+    words = set(re.findall(r"\w+", query.lower()))
+    frames = {name: spark.read.parquet(table_path(data_dir, name))
+              for name in TABLES if name in words
+              and path_exists(spark, table_path(data_dir, name))}
+    if "laps_clean" in words:
+        if clean_laps_path is None:
+            clean_laps_path = scratch_dir(spark, "clean-laps")
+            _clean(spark, data_dir).write.parquet(clean_laps_path)
+        frames["laps_clean"] = spark.read.parquet(clean_laps_path)
+    return query_frames(spark, query, frames)
 
 
 def lap_null_profile_clean(spark, data_dir):
@@ -372,16 +391,16 @@ def slowest_stops(spark, data_dir, k: int = 10):
     return pits.slowest_stops(_stops(spark, data_dir), k)
 
 
-def team_consistency(spark, data_dir):
-    return pits.team_consistency(_stops(spark, data_dir))
+def team_consistency(spark, data_dir, min_stops: int = 3):
+    return pits.team_consistency(_stops(spark, data_dir), min_stops)
 
 
 def pit_timing_by_compound(spark, data_dir):
     return pits.pit_timing_by_compound(_stops(spark, data_dir))
 
 
-def fastest_crew(spark, data_dir):
-    return pits.fastest_crew(_stops(spark, data_dir))
+def fastest_crew(spark, data_dir, min_stops: int = 3):
+    return pits.fastest_crew(_stops(spark, data_dir), min_stops)
 
 
 def approx_pit_median_by_team(spark, data_dir):
@@ -415,20 +434,20 @@ def starting_compounds(spark, data_dir):
     return tyres.starting_compounds(_stints(spark, data_dir))
 
 
-def most_stops(spark, data_dir):
-    return tyres.most_stops(_stints(spark, data_dir))
+def most_stops(spark, data_dir, max_rank: int = 2):
+    return tyres.most_stops(_stints(spark, data_dir), max_rank)
 
 
 def strategy_counts(spark, data_dir):
     return tyres.strategy_counts(_stints(spark, data_dir))
 
 
-def strategy_matrix(spark, data_dir):
-    return tyres.strategy_matrix(strategy_counts(spark, data_dir))
+def strategy_matrix(spark, data_dir, years=YEARS):
+    return tyres.strategy_matrix(strategy_counts(spark, data_dir), years)
 
 
-def strategy_dominance(spark, data_dir):
-    return tyres.strategy_dominance(strategy_counts(spark, data_dir))
+def strategy_dominance(spark, data_dir, target: str = tyres.DEFAULT_TARGET):
+    return tyres.strategy_dominance(strategy_counts(spark, data_dir), target)
 
 
 def tyre_degradation(spark, data_dir):

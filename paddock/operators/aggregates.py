@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from paddock.functions import (
     VALUE_DECIMAL, col, exact_mean, exact_percentile, present, rounded,
 )
+from paddock.session import checkpoint_root
 
 SUMMARY_FIELDS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
@@ -68,8 +69,10 @@ def describe(df: DataFrame, cols: list[str], by: list[str] | None = None,
 
 
 def _describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Counts each distinct value of each column first, over all tasks, so
-    the task that finishes a column reads distinct values only."""
+    """Counts each distinct value of each column, then finds the quartiles by
+    their ranks: values lie in ranges, and the counts of earlier ranges, one
+    row for each, tell the ranks at which a range starts.  No task holds more
+    than one range."""
     def pairs(value) -> Column:
         return F.inline(F.array(*[F.struct(
             F.lit(c).alias("column_name"), value(c).cast("double")
@@ -81,18 +84,45 @@ def _describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     counted = values.groupBy("column_name", "value").agg(
         F.count("value").alias("n"),
         F.sum(F.col("value").cast(VALUE_DECIMAL)).alias("total"))
-    column = Window.partitionBy("column_name")
-    centre = F.try_divide(F.sum(F.col("value") * F.col("n")).over(column),
-                          F.sum("n").over(column))
-    spread = counted.withColumn(
-        "square", F.col("n") * F.pow(F.col("value") - centre, 2))
+    checkpoint_root(df.sparkSession)
+    # The checkpoint fixes the borders, which sampling chooses anew each time.
+    ranges = counted.repartitionByRange("column_name", "value").withColumn(
+        "range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("column_name", "range").agg(
+        F.sum("n").alias("size"))
+    column = Window.partitionBy("column_name").orderBy("range")
+    starts = sizes.select("column_name", "range", (
+        F.sum("size").over(column) - F.col("size")).alias("start"))
     n = F.sum("n")
-    quartiles = [F.percentile("value", F.lit(q), F.col("n")).cast(
-        "decimal(28,12)").cast("double") for q in (0.25, 0.5, 0.75)]
-    return spread.groupBy("column_name").agg(*[v.alias(name) for v, name in zip(
-        (n, F.try_divide(F.sum("total"), n.cast("decimal(20,0)"))
-         .cast("double"), F.when(n > 1, F.sqrt(F.sum("square") / (n - 1))),
-         F.min("value"), *quartiles, F.max("value")), SUMMARY_FIELDS)])
+    whole = ranges.groupBy("column_name").agg(
+        n.alias("count"), F.try_divide(F.sum("total"), n.cast(
+            "decimal(20,0)")).cast("double").alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    within = Window.partitionBy("column_name", "range").orderBy("value")
+    end = F.col("start") + F.sum("n").over(within)
+    ranked = ranges.join(starts, ["column_name", "range"]) \
+        .withColumn("end", end).join(whole, "column_name")
+
+    def quartile(q: float) -> Column:
+        """Between the values at the two ranks (from 0) around the place."""
+        place = q * (F.col("count") - 1)
+
+        def at(rank: Column) -> Column:
+            own = (F.col("end") > rank) & (F.col("end") - F.col("n") <= rank)
+            return F.max(F.when(own, F.col("value")))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        return F.when(low == high, low).otherwise(
+            (1 - part) * low + part * high).cast("decimal(28,12)") \
+            .cast("double")
+
+    spread = F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2))
+    found = ranked.groupBy("column_name", "count", "mean", "min", "max").agg(
+        spread.alias("spread"), *[quartile(q).alias(name) for q, name in (
+            (0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    return found.withColumn("std", F.when(F.col("count") > 1, F.sqrt(
+        F.col("spread") / (F.col("count") - 1)))) \
+        .select("column_name", *SUMMARY_FIELDS)
 
 
 def group_stats(df: DataFrame, keys: list[str], c: str,

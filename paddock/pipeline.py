@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 from paddock import jobs
 from paddock.operators import first_row
 from paddock.plans import championship, curated, ingest
+from paddock.plans.feed import by_year
 from paddock.sources import read_table
-from paddock.sources.sinks import merge_into, replace_table, write_csv
+from paddock.sources.sinks import (
+    merge_into, read_buckets, replace_table, write_csv,
+)
+
+CAR_KEY = ["session_key", "driver_number"]
 
 
 def store_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Calendar, clean laps, weather buckets and laps with positions.
+    """Calendar, clean laps, weather buckets, laps by year and car, and laps
+    with positions.
 
     Championship standings are then computed from the stored laps with
     positions, which later jobs read instead of recomputing the join."""
@@ -31,7 +37,13 @@ def store_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
                   f"{out_dir}/tables/clean_laps")
     replace_table(jobs.weather_buckets(spark, data_dir),
                   f"{out_dir}/tables/weather_buckets", skip_empty=True)
-    replace_table(jobs.laps_with_positions(spark, data_dir),
+    positions, sessions = (read_table(spark, data_dir, name)
+                           for name in ("positions", "sessions"))
+    replace_table(by_year(read_table(spark, data_dir, "laps"), sessions),
+                  f"{out_dir}/tables/laps", partition_by=["year"],
+                  bucket_by=CAR_KEY)
+    laps = read_buckets(spark, f"{out_dir}/tables/laps", CAR_KEY, ["year"])
+    replace_table(curated.laps_with_positions(laps, positions, sessions),
                   f"{out_dir}/tables/laps_with_positions",
                   partition_by=["year"])
     replace_table(jobs.lap_features(spark, data_dir),

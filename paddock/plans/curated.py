@@ -63,7 +63,7 @@ def session_drivers(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
 def lap_rows(laps: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct laps of qualifying and race sessions up to 2025, NaN as null,
     in the sixteen feed columns."""
-    kept = kept_sessions(sessions).select("session_key")
+    kept = kept_sessions(sessions).select("session_key", "year")
     doubles = [f.name for f in LAPS.fields if f.dataType.typeName() == "double"]
     return (unique(in_sessions(laps, kept), "laps")
             .select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c)

@@ -23,17 +23,22 @@ def unique(df: DataFrame, table: str) -> DataFrame:
 def sessions_where(sessions: DataFrame, names=None, years=None,
                    year_max: int | None = None) -> DataFrame:
     """Sessions whose name is in ``names`` (exact), whose year is in
-    ``years`` and at most ``year_max``; a null year never qualifies."""
+    ``years`` and at most ``year_max``; a null year never qualifies.  One name
+    or year may stand for a list of one."""
     cond = F.lit(True)
     if names is not None:
-        cond = cond & F.col("session_name").isin(list(names))
+        cond = cond & F.col("session_name").isin(_listed(names))
     if years is not None:
-        cond = cond & F.col("year").isin(list(years))
+        cond = cond & F.col("year").isin(_listed(years))
     if year_max is not None:
         cond = cond & (F.col("year") <= year_max)
     return sessions.filter(cond)
 
 
+def _listed(values) -> list:
+    return [values] if isinstance(values, (str, int)) else list(values)
+
+
 def race_sessions(sessions: DataFrame, years=YEARS) -> DataFrame:
     return sessions_where(sessions, names=(RACE,), years=years)
 
@@ -45,8 +50,17 @@ def kept_sessions(sessions: DataFrame) -> DataFrame:
 
 def in_sessions(df: DataFrame, sessions: DataFrame) -> DataFrame:
     """Rows of the given sessions.  Done before copies are removed, so only
-    the chosen sessions' rows are exchanged."""
-    return df.join(sessions.select("session_key"), "session_key", "left_semi")
+    the chosen sessions' rows are exchanged.  Of a table that is stored by
+    year, only the sessions' years are read."""
+    key = ["session_key", *{"year"}.intersection(df.columns, sessions.columns)]
+    return df.join(sessions.select(*key), key, "left_semi")
+
+
+def by_year(df: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Adds the session's ``year``, by which a feed table can be stored; rows
+    of unknown sessions have none."""
+    return df.join(sessions.select("session_key", "year"), "session_key",
+                   "left")
 
 
 def readings(weather: DataFrame, sessions: DataFrame | None = None

@@ -3,14 +3,18 @@ on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import exact_mean
+from paddock.functions import exact_mean, parse_instant
 from paddock.operators import describe, null_profile, resample_mean
 from paddock.operators.ordering import numbered
-from paddock.plans.feed import RACE, YEARS, readings, sessions_where, unique
-from paddock.sources.schemas import MEASURES_WEATHER
+from paddock.plans.feed import (
+    RACE, YEARS, in_sessions, readings, sessions_where, unique,
+)
+from paddock.session import checkpoint_root
+from paddock.sources.readers import path_exists
+from paddock.sources.schemas import MEASURES_WEATHER, WEATHER
 
 MEASURES = list(MEASURES_WEATHER)
 BUCKET = "5 minutes"
@@ -35,6 +39,47 @@ def weather_buckets(weather: DataFrame, sessions: DataFrame,
     return out.select("date", *MEASURES, "session_key")
 
 
+def refresh_buckets(weather: DataFrame, path: str) -> None:
+    """Bring the stored five-minute means of all sessions up to date.
+
+    The table lies in a folder for each day and keeps a fingerprint of the
+    day's readings.  Only days whose readings changed are computed again, and
+    only their folders are replaced.  A day without means keeps one row
+    without a session, which :func:`stored_buckets` leaves out.
+    """
+    spark = weather.sparkSession
+    day = F.to_date(parse_instant("date"))
+    days = weather.withColumn("day", day).where("day is not null") \
+        .groupBy("day").agg(F.sum(F.xxhash64(*WEATHER.fieldNames()).cast(
+            "decimal(38,0)")).alias("source"))
+    before = spark.createDataFrame([], "day date, source decimal(38,0)")
+    if path_exists(spark, path):
+        before = spark.read.parquet(path).select(
+            "day", F.col("source").cast("decimal(38,0)")).distinct()
+    changed = days.join(before.withColumnRenamed("source", "before"), "day",
+                        "full").where(~F.col("source").eqNullSafe(
+                            F.col("before"))).drop("before")
+    checkpoint_root(spark)
+    changed = changed.checkpoint()
+    if changed.isEmpty():
+        return
+    rows = readings(weather.join(changed.select(F.col("day").alias("_day")),
+                                 day == F.col("_day"), "left_semi"))
+    means = resample_mean(rows, "date", ["session_key"], MEASURES, BUCKET)
+    changed.join(means.withColumn("day", F.to_date("date")), "day", "left") \
+        .repartition("day").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("day") \
+        .parquet(path)
+
+
+def stored_buckets(spark: SparkSession, path: str, sessions: DataFrame,
+                   years=YEARS) -> DataFrame:
+    """What :func:`weather_buckets` returns, from the stored table."""
+    stored = spark.read.parquet(path).where("session_key is not null")
+    return in_sessions(stored, sessions_where(sessions, years=years)).select(
+        "date", *MEASURES, "session_key")
+
+
 def weather_buckets_by_circuit(weather: DataFrame,
                                sessions: DataFrame) -> DataFrame:
     """Five-minute means of all sessions labelled with session type, name,

@@ -2,13 +2,13 @@
 
 from paddock.sources.schemas import TABLES, COPY_KEYS
 from paddock.sources.readers import (
-    read_table, read_records, expand_payloads, read_csv, literal_table,
-    stream_table,
+    read_table, stream_records, expand_payloads, read_csv, literal_table,
+    query_frames,
 )
 from paddock.sources.sinks import write_csv, replace_table, merge_into
 
 __all__ = [
-    "TABLES", "COPY_KEYS", "read_table", "read_records", "expand_payloads",
-    "read_csv", "literal_table", "stream_table", "write_csv", "replace_table",
+    "TABLES", "COPY_KEYS", "read_table", "stream_records", "expand_payloads",
+    "read_csv", "literal_table", "query_frames", "write_csv", "replace_table",
     "merge_into",
 ]

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from paddock.sources.schemas import TABLES
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,23 +32,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
             .parquet(table_path(data_dir, name)))
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file glob) of Parquet files as a stream.
+def stream_records(spark: SparkSession, folder: str, schema: T.StructType,
+                   required: tuple[str, ...]) -> DataFrame:
+    """Landed JSON responses as a stream: one row for each record.
 
-    Files are taken in modification order; each micro-batch holds whole
-    files, so rows arrive in file order.
+    A file holds a list of records or a single one.  ``file`` is its name and
+    ``record`` the place in its list, counted from 1 over all elements.
+    Elements that are no objects, or lack a ``required`` field or have null
+    there, give no row, and neither does a file that is not complete JSON.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
-def read_records(spark: SparkSession, path: str,
-                 schema: T.StructType) -> DataFrame:
-    """Landed JSON responses (arrays of records, or one record) as rows."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    files = spark.readStream.schema("value string").option(
+        "wholetext", True).text(folder)
+    body = F.col("value")
+    items = F.when(F.json_array_length(body).isNotNull(), F.from_json(
+        body, T.ArrayType(T.StringType()))).when(
+        F.json_object_keys(body).isNotNull(), F.array(body))
+    rows = files.select(F.col("_metadata.file_name").alias("file"),
+                        F.posexplode(items).alias("record", "_item")) \
+        .where(F.json_object_keys("_item").isNotNull())
+    return expand_payloads(rows, "_item", schema, required).select(
+        "file", (F.col("record") + 1).cast("long").alias("record"),
+        *schema.fieldNames())
 
 
 def parse_payload(body: str | Column, schema: T.StructType,
@@ -90,35 +96,58 @@ def expand_payloads(df: DataFrame, body: str | Column,
     return out
 
 
-def read_csv(spark: SparkSession, path: str,
-             schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             broken: str = "broken_line") -> DataFrame:
+    """Read CSV with a header line of the plain column names, as
+    :func:`paddock.sources.write_csv` has it.
 
-    Integer columns exported by other tools as ``1.0`` are read as doubles and
-    cast back, because a strict cast of ``'1.0'`` to an integer fails.
-    Array columns written as JSON text are parsed back.
+    A line with a missing or surplus field, or a value that does not fit its
+    column, has its text in the column ``broken`` and null in all others.
+    Whole numbers may be written with a fraction of zero (``1.0``), arrays are
+    JSON text, and an empty text comes back as null.
     """
-    if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=False)
-    text_schema = T.StructType([
-        T.StructField(f.name, T.DoubleType() if isinstance(
-            f.dataType, (T.LongType, T.IntegerType)) else (
-            T.StringType() if isinstance(f.dataType, T.ArrayType)
-            else f.dataType), True)
-        for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text_schema)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
+    whole = (T.LongType, T.IntegerType)
+
+    def written(kind: T.DataType) -> T.DataType:
+        if isinstance(kind, whole):
+            return T.DecimalType(38, 10)
+        return T.StringType() if isinstance(kind, T.ArrayType) else kind
+
+    fields = [T.StructField(f.name, written(f.dataType)) for f in schema]
+    fields.append(T.StructField(broken, T.StringType()))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    line = F.col("value")
+    # A reader of CSV files would check only the columns that a query uses.
+    raw = spark.read.text(path).where(
+        (line != "") & (line != ",".join(schema.fieldNames()))).select(
+        F.from_csv(line, ddl, {"columnNameOfCorruptRecord": broken,
+                               "timestampFormat": TIMESTAMP_FORMAT})
+        .alias("row"))
+    columns, fits = [], F.col("row")[broken].isNull()
+    for f in schema:
+        value = F.col("row")[f.name]
         if isinstance(f.dataType, T.ArrayType):
-            c = F.from_json(c, f.dataType)
-        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+            value = F.from_json(value, f.dataType)
+        columns.append(F.when(fits, value.cast(f.dataType)).alias(f.name))
+    return raw.select(*columns, F.col("row")[broken].alias(broken))
 
 
 def literal_table(spark: SparkSession, rows: list,
                   schema: T.StructType | str) -> DataFrame:
     """A small constant table, e.g. a selector list or an empty fallback."""
     return spark.createDataFrame(rows, schema)
+
+
+def query_frames(spark: SparkSession, query: str,
+                 frames: dict[str, DataFrame]) -> DataFrame:
+    """The result of one SQL query in which ``frames`` are tables.
+
+    The names hold within the query only: no view is left in the session, and
+    views of the session with other names can be used beside them.
+    """
+    named = {f"frame{i}": df for i, df in enumerate(frames.values())}
+    tables = ", ".join(f"`{name}` AS (SELECT * FROM {{{own}}})"
+                       for name, own in zip(frames, named))
+    text = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {tables} (\n{text}\n)" if frames else text,
+                     **named)

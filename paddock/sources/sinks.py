@@ -9,11 +9,15 @@ as it is, which is what lets a restarted stream replay its last batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.session import checkpoint_root
+from paddock.sources.readers import TIMESTAMP_FORMAT
 
 BUCKET = "_bucket"
 
@@ -43,24 +47,74 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None,
     if single_file:
         out = out.repartition(1)
     (out.write.mode("overwrite").option("header", True)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(path))
 
 
 def replace_table(df: DataFrame, path: str, skip_empty: bool = False,
-                  partition_by: list[str] | None = None) -> bool:
+                  partition_by: list[str] | None = None,
+                  bucket_by: list[str] | None = None, buckets: int = 64
+                  ) -> bool:
     """Create or replace a stored Parquet table.
 
+    The new table is written to a folder beside ``path`` and takes its place
+    by renaming once it is complete.  A write that fails leaves the old table
+    as it was, and ``df`` may read the table that it replaces.  The old table
+    stays beside the new one as ``<path>.replaced-<time>``, for readers that
+    still use it; delete such folders when no reader needs them.
+
     With ``skip_empty`` an empty result leaves the previous table in place.
-    Returns whether the table was written.
+    ``bucket_by`` keeps rows of equal keys together in as many ``buckets``;
+    read such a table with :func:`read_buckets`.  Returns whether the table was
+    replaced.
     """
-    if skip_empty and df.isEmpty():
-        return False
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = path.rstrip("/")
+    made, old = new_path(f"{path}.new-{uuid.uuid4().hex}"), new_path(path)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        if bucket_by:
+            name = f"made_{uuid.uuid4().hex}"
+            df.repartition(buckets, *bucket_by).write.partitionBy(
+                *partition_by or []).bucketBy(buckets, *bucket_by).saveAsTable(
+                name, format="parquet", path=made.toString())
+            spark.sql(f"DROP TABLE {name}")   # the files stay
+        else:
+            df.write.partitionBy(*partition_by or []).parquet(made.toString())
+        if skip_empty and spark.read.schema(df.schema).parquet(
+                made.toString()).isEmpty():
+            return False
+        kept = new_path(f"{path}.replaced-{time.time_ns()}")
+        had_table = fs.exists(old)
+        if had_table and not fs.rename(old, kept):
+            raise OSError(f"cannot rename {path}")
+        if not fs.rename(made, old):
+            if had_table:
+                fs.rename(kept, old)
+            raise OSError(f"cannot rename {made}")
+        return True
+    finally:
+        fs.delete(made, True)
+
+
+def read_buckets(spark: SparkSession, path: str, bucket_by: list[str],
+                 partition_by: list[str] | None = None, buckets: int = 64
+                 ) -> DataFrame:
+    """A table that :func:`replace_table` stored in buckets.  Grouping and
+    joining by the bucket columns then needs no exchange of its rows."""
+    files = spark.read.parquet(path)
+    name = f"buckets_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                        for f in files.schema)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by \
+        else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} "
+              f"CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS "
+              f"LOCATION '{path}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return True
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
 
 
 def _table_exists(spark, path: str) -> bool:

@@ -15,9 +15,11 @@ from paddock.plans.feed import (
 )
 from paddock.plans.laps import is_clean
 from paddock.session import state_dir
-from paddock.sources import read_table
+from paddock.sources import read_table, stream_records
 from paddock.sources.readers import path_exists, table_path
-from paddock.sources.schemas import LAPS, MEASURES_WEATHER, POSITIONS, WEATHER
+from paddock.sources.schemas import (
+    LAPS, MEASURES_WEATHER, POSITIONS, RESULT_RECORD, WEATHER,
+)
 
 LAP_KEY = ["session_key", "driver_number", "lap_number"]
 CAR_KEY = ["session_key", "driver_number"]
@@ -207,3 +209,33 @@ def weather_buckets_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                           home + "/checkpoint").awaitTermination()
     return read_buckets(spark, home + "/table",
                         read_table(spark, data_dir, "sessions"))
+
+
+# Result files ------------------------------------------------------------
+
+def start_result_files(spark: SparkSession, folder: str, table: str,
+                       checkpoint: str, trigger: dict | None = None
+                       ) -> StreamingQuery:
+    """Append the records of landed result responses to ``table``.
+
+    ``folder`` holds one JSON file for each response, named by its number.
+    Every file is read once, also when a run stops halfway: Spark's file sink
+    lists the files of finished batches, and readers see only those.
+    """
+    records = stream_records(spark, folder, RESULT_RECORD,
+                             ("session_key", "driver_number"))
+    response = F.regexp_extract("file", r"^(\d+)", 1).try_cast("bigint")
+    return records.select(
+        response.alias("response_id"), "record",
+        *RESULT_RECORD.fieldNames()).writeStream.queryName("result_files") \
+        .option("checkpointLocation", checkpoint) \
+        .trigger(**(trigger or {"availableNow": True})) \
+        .start(table, format="parquet", outputMode="append")
+
+
+def load_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all result files landed so far; the table of their records."""
+    home = _home(spark, "result_files", folder)
+    start_result_files(spark, folder, home + "/table",
+                       home + "/checkpoint").awaitTermination()
+    return spark.read.parquet(home + "/table")
