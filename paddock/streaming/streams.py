@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ LAP_KEY = ["session_key", "driver_number", "lap_number"]
 CAR_KEY = ["session_key", "driver_number"]
 READING_KEY = ["session_key", "date"]
 MEASURES = list(MEASURES_WEATHER)
+MERGE_EVERY = 100   # batches
+LAP_TYPES, WEATHER_TYPES = (", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    for schema in (LAPS, WEATHER))
 BUCKET_COLUMNS = ("date timestamp, " + ", ".join(
     f"{m} double" for m in MEASURES) + ", session_key bigint")
 POSITION_COLUMNS = ("session_key bigint, driver_number bigint, ts timestamp, "
@@ -69,32 +74,69 @@ def store_batch(rows: DataFrame, table: str, epoch: int,
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All stored batches, with their number as ``epoch``."""
+    """All stored batches, with their number as ``epoch``: the last merged
+    table and the batches after it."""
     schema = f"{schema}, epoch bigint"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+    merged = max(_numbered(spark, f"{table}-merged", "upto", True), default=-1)
+    later = [f"{table}/epoch={n}" for n in _numbered(spark, table, "epoch")
+             if n > merged]
+    out = spark.createDataFrame([], schema)
+    if merged >= 0:
+        out = spark.read.schema(schema).parquet(
+            f"{table}-merged/upto={merged}")
+    if later:
+        out = spark.read.schema(schema).option("basePath", table).parquet(
+            *later).unionByName(out)
+    return out
+
+
+def merge_batches(spark: SparkSession, table: str, schema: str, epoch: int,
+                  every: int, reduce: Callable[[DataFrame], DataFrame],
+                  partition_by: tuple[str, ...] = ()) -> None:
+    """After each ``every`` batches, write what counts of them as one table.
+
+    Readers take it in place of the batches up to ``epoch`` once it is
+    complete, so a stop halfway changes nothing.  They list and read at most
+    ``every`` batches more.  The merged batches, and merged tables before the
+    last, can then be deleted.
+    """
+    if epoch % every == every - 1:
+        reduce(read_batches(spark, table, schema)).write.mode(
+            "overwrite").partitionBy(*partition_by).parquet(
+            f"{table}-merged/upto={epoch}")
+
+
+def _numbered(spark: SparkSession, folder: str, name: str,
+              complete: bool = False) -> list[int]:
+    """The numbers of folders ``name=number``, maybe only of complete ones."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = [status.getPath().getName() for status in path.getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    return [int(n.partition("=")[2]) for n in found if n.startswith(f"{name}=")
+            and (not complete or path_exists(spark, f"{folder}/{n}/_SUCCESS"))]
 
 
 # Clean laps --------------------------------------------------------------
 
 def start_clean_laps(spark: SparkSession, data_dir: str, table: str,
-                     checkpoint: str, trigger: dict | None = None
-                     ) -> StreamingQuery:
+                     checkpoint: str, trigger: dict | None = None,
+                     merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Append each batch's clean laps to ``table``; see :func:`read_laps`."""
     laps = landed_stream(spark, data_dir, "laps", LAPS).filter(is_clean())
 
     def handle(batch: DataFrame, epoch: int) -> None:
         store_batch(batch.dropDuplicates(LAP_KEY), table, epoch)
+        merge_batches(spark, table, LAP_TYPES, epoch, merge_every,
+                      lambda all_: all_.dropDuplicates(LAP_KEY))
 
     return _start(laps, handle, checkpoint, "clean_laps", trigger)
 
 
 def read_laps(spark: SparkSession, table: str) -> DataFrame:
     """Stored clean laps; a copy that came in a later batch counts once."""
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                        for f in LAPS.fields)
-    return read_batches(spark, table, columns).dropDuplicates(LAP_KEY) \
+    return read_batches(spark, table, LAP_TYPES).dropDuplicates(LAP_KEY) \
         .select(*LAPS.fieldNames())
 
 
@@ -109,8 +151,8 @@ def clean_laps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Running order -----------------------------------------------------------
 
 def start_final_positions(spark: SparkSession, data_dir: str, table: str,
-                          checkpoint: str, trigger: dict | None = None
-                          ) -> StreamingQuery:
+                          checkpoint: str, trigger: dict | None = None,
+                          merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Store the latest position of each car and session in each batch, for
     all sessions: a session's own row may land after its positions."""
     positions = landed_stream(spark, data_dir, "positions", POSITIONS)
@@ -120,6 +162,8 @@ def start_final_positions(spark: SparkSession, data_dir: str, table: str,
             *CAR_KEY, parse_instant("date").alias("ts"),
             F.col("position").isNull().alias("unplaced"), "position")
             .filter(F.col("ts").isNotNull())), table, epoch)
+        merge_batches(spark, table, POSITION_COLUMNS, epoch, merge_every,
+                      _latest)
 
     return _start(positions, handle, checkpoint, "final_positions", trigger)
 
@@ -156,22 +200,22 @@ def final_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_weather_buckets(spark: SparkSession, data_dir: str, table: str,
                           readings_table: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                          merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep five-minute weather means of all sessions in ``table``.
 
     Readings are stored by day.  Each batch recomputes the buckets that it
     touches from all their readings, of which it reads those days only, so a
     late reading of any age counts, and counts once."""
     weather = landed_stream(spark, data_dir, "weather", WEATHER)
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                        for f in WEATHER.fields)
+    columns = WEATHER_TYPES + ", day date"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         instant = parse_instant("date")
         store_batch(batch.filter(instant.isNotNull()).dropDuplicates(
             READING_KEY).withColumn("day", F.to_date(instant)),
             readings_table, epoch, partition_by=("day",))
-        stored = read_batches(spark, readings_table, columns + ", day date") \
+        stored = read_batches(spark, readings_table, columns) \
             .filter(F.col("epoch") <= epoch)
         touched = stored.filter(F.col("epoch") == epoch).select(
             "day", "session_key", _bucket_start(instant).alias("_bucket")) \
@@ -184,6 +228,10 @@ def start_weather_buckets(spark: SparkSession, data_dir: str, table: str,
             ["session_key"], MEASURES, "5 minutes", digits=1, half_even=True)
         store_batch(buckets.select("date", *MEASURES, "session_key"), table,
                     epoch)
+        merge_batches(spark, readings_table, columns, epoch, merge_every,
+                      lambda all_: all_.dropDuplicates(READING_KEY), ("day",))
+        merge_batches(spark, table, BUCKET_COLUMNS, epoch, merge_every,
+                      lambda all_: latest_row(all_, READING_KEY, ["epoch"]))
 
     return _start(weather, handle, checkpoint, "weather_buckets", trigger)
 

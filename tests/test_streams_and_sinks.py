@@ -4,8 +4,12 @@ pipeline writes its tables and exports; merges are idempotent."""
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from paddock import jobs, pipeline, streaming
+from paddock.sources import read_table
 from paddock.sources.sinks import merge_into, read_merged
+from paddock.streaming import streams
 
 from tests.compare import diff, rows_of_spark
 
@@ -55,3 +59,34 @@ def test_pipeline_writes_outputs(spark, sf_tiny):
     assert sorted(map(str, ingested)) == sorted(map(str, again))
     lap_csv = spark.read.csv(out + "/exports/lap_table", header=True)
     assert lap_csv.count() == jobs.lap_table(spark, sf_tiny).count()
+
+
+def test_merged_batches_give_the_same_tables(spark, sf_tiny):
+    """Rows land in five files; every two batches are merged, one merge was
+    stopped halfway."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sessions = read_table(spark, sf_tiny, "sessions")
+    for i in range(5):
+        for name in ("laps", "positions", "weather"):
+            read_table(spark, sf_tiny, name).where(F.pmod(F.xxhash64(
+                "session_key", "meeting_key", F.monotonically_increasing_id()),
+                F.lit(5)) == i).coalesce(1).write.mode("append").parquet(
+                f"{folder}/{name}.parquet")
+        for name, start, tables in (
+                ("laps", streaming.start_clean_laps, ["t"]),
+                ("positions", streaming.start_final_positions, ["t"]),
+                ("weather", streaming.start_weather_buckets, ["t", "r"])):
+            start(spark, folder, *[f"{folder}/{name}-{t}" for t in tables],
+                  f"{folder}/{name}-c", merge_every=2).awaitTermination()
+    os.makedirs(f"{folder}/laps-t-merged/upto=4")   # not complete
+    pairs = [
+        (streams.read_laps(spark, f"{folder}/laps-t"), jobs.clean_laps),
+        (streams.read_positions(spark, f"{folder}/positions-t", sessions),
+         jobs.final_positions),
+        (streams.read_buckets(spark, f"{folder}/weather-t", sessions),
+         jobs.weather_buckets)]
+    for ours, batch in pairs:
+        _same(ours, batch(spark, sf_tiny))
+        read = {f.partition("-t")[2].split("/part")[0]
+                for f in ours.inputFiles() if "-t" in f}
+        assert read == {"-merged/upto=3", "/epoch=4"}
