@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    championship, curated, ingest, laps, pits, reports, tyres,
+    championship, curated, ingest, laps, pits, races, reports, tyres,
 )
 from paddock.plans import weather as wx
 from paddock.plans.feed import YEARS
@@ -216,6 +216,16 @@ def points_reconciliation(spark, data_dir):
         "championship_drivers"))
 
 
+def title_race(spark, data_dir):
+    return championship.title_race(*_t(spark, data_dir, "session_result",
+                                       "sessions"))
+
+
+def driver_team_history(spark, data_dir):
+    return championship.driver_team_history(*_t(spark, data_dir, "drivers",
+                                                "sessions"))
+
+
 # Ingestion ----------------------------------------------------------------
 
 def ingest_session_results(spark, data_dir):
@@ -357,6 +367,28 @@ def race_report(spark, data_dir):
         "laps", "pit", "stints"))
 
 
+def feed_conflicts(spark, data_dir):
+    return reports.feed_conflicts(*_t(
+        spark, data_dir, "session_result", "laps", "positions", "stints",
+        "pit", "championship_drivers", "sessions"))
+
+
+# Races lap by lap ---------------------------------------------------------
+
+def race_trace(spark, data_dir):
+    return races.race_trace(*_t(spark, data_dir, "laps", "sessions"))
+
+
+def overtakes(spark, data_dir):
+    return races.overtakes(race_trace(spark, data_dir),
+                           *_t(spark, data_dir, "pit"))
+
+
+def safety_car_periods(spark, data_dir, factor: float = 1.2):
+    return races.safety_car_periods(*_t(spark, data_dir, "laps", "sessions"),
+                                    factor)
+
+
 # Pit stops ----------------------------------------------------------------
 
 def _stops(spark, data_dir):

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions import map_values, strip_text
+from paddock.functions import (
+    VALUE_DECIMAL, map_values, nan_to_null, strip_text,
+)
 from paddock.operators import (
     complete_batches, count_when, first_row, last_non_null,
 )
@@ -226,3 +228,71 @@ __all__ = [
     "driver_profiles", "top_teams_by_wins", "drivers_by_country",
     "last_race_per_year", "first_race_per_year", "points_reconciliation",
 ]
+
+
+def title_race(results: DataFrame, sessions: DataFrame,
+               points_at_stake=None) -> DataFrame:
+    """Points, place and gap of every driver after each race and sprint of a
+    year, and whether the title is still within reach.
+
+    A year's drivers are all that have a result in it, and each has a row for
+    every round.  ``points_at_stake`` gives the most that one driver can still
+    score in a session of each name (25 in a race and 8 in a sprint).
+    """
+    stake = points_at_stake or {RACE: 25, SPRINT: 8}
+    scoring = sessions_where(sessions, list(stake))
+    scored = unique(in_sessions(results, scoring), "session_result").select(
+        "session_key", "driver_number",
+        nan_to_null("points").cast(VALUE_DECIMAL).alias("points"))
+    season = Window.partitionBy("year").orderBy("date_start", "session_key")
+    later = season.rowsBetween(1, Window.unboundedFollowing)
+    rounds = in_sessions(scoring, results).select(
+        "year", "session_key",
+        F.row_number().over(season).cast("bigint").alias("round"),
+        F.coalesce(F.sum(map_values("session_name", stake)).over(later),
+                   F.lit(0)).alias("left"))
+    drivers = scored.join(rounds, "session_key").groupBy(
+        "year", "driver_number").agg(F.map_from_entries(F.collect_list(
+            F.struct("round", "points"))).alias("scores"))
+    so_far = F.sum(F.coalesce(F.try_element_at("scores", F.col("round")),
+                              F.lit(0))).over(
+        Window.partitionBy("year", "driver_number").orderBy("round"))
+    table = drivers.join(rounds, "year").withColumn("points", so_far)
+    after = Window.partitionBy("year", "round")
+    gap = F.max("points").over(after) - F.col("points")
+    return table.select(
+        "year", "round", "driver_number", "session_key",
+        F.col("points").cast("double").alias("points"),
+        F.rank().over(after.orderBy(F.desc("points"))).cast("bigint")
+        .alias("position"), gap.cast("double").alias("gap"),
+        (gap <= F.col("left")).alias("can_win"))
+
+
+def driver_team_history(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row for each unbroken spell of a driver with a team.
+
+    Drivers are told apart by name, whatever their number and its case.  A new
+    season does not end a spell; coming back to a former team starts another.
+    Entries without a name or a team count for nothing.
+    """
+    entries = unique(drivers, "drivers").select(
+        "session_key", "driver_number",
+        F.lower(strip_text("full_name")).alias("driver"),
+        strip_text("team_name").alias("team_name")) \
+        .filter((F.col("driver") != "") & (F.col("team_name") != "")) \
+        .join(sessions.select("session_key", "date_start"), "session_key")
+    career = Window.partitionBy("driver").orderBy(
+        "date_start", "session_key", "driver_number")
+    moved = F.coalesce(F.lag("team_name").over(career) != F.col("team_name"),
+                       F.lit(True))
+    spells = (entries.withColumn("moved", moved.cast("bigint"))
+              .withColumn("spell", F.sum("moved").over(career.rowsBetween(
+                  Window.unboundedPreceding, Window.currentRow)))
+              .groupBy("driver", "spell", "team_name")
+              .agg(F.min("date_start").alias("valid_from"),
+                   F.count("*").alias("entries")))
+    return spells.select(
+        "driver", "spell", "team_name", "valid_from",
+        F.lead("valid_from").over(Window.partitionBy("driver")
+                                  .orderBy("spell")).alias("valid_to"),
+        "entries")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import (
-    VALUE_DECIMAL, parse_instant, present,
+    VALUE_DECIMAL, nan_to_null, parse_instant, present,
 )
 from paddock.operators import join_latest, normalize_nan
-from paddock.plans.curated import race_stints
+from paddock.plans.curated import latest_positions, race_stints
 from paddock.plans.feed import (
-    YEARS, driver_attrs, in_sessions, race_sessions, readings, unique,
+    RACE, YEARS, driver_attrs, in_sessions, race_sessions, readings,
+    sessions_where, unique,
 )
 from paddock.plans.laps import clean_laps
 from paddock.plans.tyres import car_strategies
@@ -144,3 +145,70 @@ def race_report(results: DataFrame, sessions: DataFrame, drivers: DataFrame,
             .select("year", *CAR, "full_name", "team_name", "grid", "finish",
                     "points", "clean_laps", "best_lap", "median_lap", "stops",
                     "pit_time", "strategy"))
+
+
+def feed_conflicts(results: DataFrame, laps: DataFrame, positions: DataFrame,
+                   stints: DataFrame, pit: DataFrame, championship: DataFrame,
+                   sessions: DataFrame) -> DataFrame:
+    """Where two feeds disagree about one car in one session, with both values.
+
+    ``laps``: laps in the classification and the last lap driven.
+    ``finish``: classified and last recorded position.
+    ``stints``: the last lap driven and the end of the last stint.
+    ``points``: points in the classification and gained in the standings.
+    ``stop``: the lap after a race stop and the nearest start of a later stint;
+    a car with a stint of unknown start is left out.
+    What only one feed knows is no conflict.
+    """
+    # Copies change no maximum and no set, so they need no removing.
+    last_stint = F.max(F.struct("stint_number", "lap_end"))["lap_end"]
+    later = F.collect_set(F.when(F.col("stint_number") > 1,
+                                 F.col("lap_start")))
+    pits = in_sessions(pit, sessions_where(sessions, RACE))
+    gained = _decimal("points_current") - _decimal("points_start")
+    feeds = [
+        results.groupBy(*CAR).agg(
+            F.max("number_of_laps").alias("classified_laps"),
+            F.max("position").alias("classified"),
+            F.max(_decimal("points")).alias("points")),
+        laps.groupBy(*CAR).agg(F.max("lap_number").alias("last_lap")),
+        latest_positions(positions, sessions).select(
+            *CAR, F.col("position").alias("finish")),
+        stints.groupBy(*CAR).agg(
+            last_stint.alias("last_stint_end"),
+            F.when(F.every(F.col("lap_start").isNotNull()), later)
+            .alias("stint_starts")),
+        championship.groupBy(*CAR).agg(F.max(gained).alias("gained")),
+        pits.groupBy(*CAR).agg(F.collect_set(F.col("lap_number") + 1)
+                               .alias("laps_after_stops"))]
+    # Every feed gives a car one row, so its values meet in one exchange.
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  feeds)
+    cars = rows.groupBy(*CAR).agg(*[
+        F.max(c).alias(c) for c in rows.columns if c not in CAR])
+
+    def check(name: str, a, b):
+        return F.struct(F.lit(name).alias("check"),
+                        F.col(a).cast("double").alias("a"),
+                        F.col(b).cast("double").alias("b"))
+
+    def nearest(lap):
+        return F.array_min(F.transform("stint_starts", lambda start: F.struct(
+            F.abs(start - lap).alias("distance"), start.alias("start"))))
+
+    stops = F.transform("laps_after_stops", lambda lap: F.struct(
+        F.lit("stop").alias("check"), lap.cast("double").alias("a"),
+        nearest(lap)["start"].cast("double").alias("b")))
+    found = F.concat(
+        F.array(check("laps", "classified_laps", "last_lap"),
+                check("finish", "classified", "finish"),
+                check("stints", "last_lap", "last_stint_end"),
+                check("points", "points", "gained")),
+        F.coalesce(stops, F.array()))
+    return cars.select(*CAR, F.inline(F.filter(
+        found, lambda c: c["a"] != c["b"]))).select("check", *CAR, "a", "b")
+
+
+def _decimal(name: str):
+    """The value as given, so that differences are exact; NaN as null."""
+    return nan_to_null(name).cast(VALUE_DECIMAL)
