@@ -3,7 +3,7 @@ with their circumstances, and one line per car and race."""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ from paddock.sources.schemas import COPY_KEYS
 
 CAR = ["session_key", "driver_number"]
 
+# Least number of parts for whole rows dealt out by car.  A fixed number keeps
+# Spark from merging parts, each of which a task holds in memory.
+CAR_PARTS = 200
+
 
 def feed_coverage(sessions: DataFrame, feeds: dict[str, DataFrame]
                   ) -> DataFrame:
@@ -33,10 +37,8 @@ def feed_coverage(sessions: DataFrame, feeds: dict[str, DataFrame]
     session have rows as well.  A feed without ``driver_number`` has no missing
     cars (null).
     """
-    per_car = reduce(DataFrame.unionByName, [
-        _rows_per_car(name, df) for name, df in feeds.items()])
     # A session's car has at most one entry for each feed.
-    cars = per_car.groupBy(*CAR).agg(F.collect_list(
+    cars = _rows_per_car(feeds).groupBy(*CAR).agg(F.collect_list(
         F.struct("feed", "n_rows", "copies")).alias("found"))
     entered = F.exists("found", lambda f: f["feed"] == "drivers")
     counts = (cars.select("session_key", entered.alias("entered"),
@@ -66,15 +68,30 @@ def feed_coverage(sessions: DataFrame, feeds: dict[str, DataFrame]
         .alias("missing_cars"))
 
 
-def _rows_per_car(name: str, df: DataFrame) -> DataFrame:
-    """Distinct rows and copies per session and car.  Copies are equal in every
-    column; a corrected row with the same key is a row of its own."""
-    rows = df.groupBy(*df.columns).agg(F.count("*").alias("_times"))
-    car = F.col("driver_number") if "driver_number" in df.columns \
-        else F.lit(None).cast("bigint")
-    return rows.groupBy("session_key", car.alias("driver_number")).agg(
-        F.lit(name).alias("feed"), F.count("*").alias("n_rows"),
-        F.sum(F.col("_times") - 1).alias("copies"))
+def _rows_per_car(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows and copies per feed, session and car.  Copies are equal in
+    every column; a corrected row with the same key is a row of its own.
+
+    Rows are dealt out by car before they are counted: few are copies, so
+    counting them where they are read would keep nearly all rows of a large
+    file in the memory of one task.
+    """
+    tables = []
+    for i, (name, df) in enumerate(feeds.items()):
+        car = F.col("driver_number") if "driver_number" in df.columns \
+            else F.lit(None).cast("bigint")
+        tables.append(df.select(
+            F.lit(name).alias("feed"), "session_key",
+            car.alias("driver_number"),
+            F.struct(*df.columns).alias(f"_row{i}")))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True),
+                  tables)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(max(CAR_PARTS, parts), *CAR)
+    return (rows.groupBy(*rows.columns).agg(F.count("*").alias("_times"))
+            .groupBy("feed", *CAR).agg(
+                F.count("*").alias("n_rows"),
+                F.sum(F.col("_times") - 1).alias("copies")))
 
 
 def lap_features(laps: DataFrame, stints: DataFrame, weather: DataFrame,

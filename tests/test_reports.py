@@ -53,6 +53,18 @@ def test_coverage_counts_a_corrected_lap_as_a_row(spark):
     assert [(r.n_rows, r.copies) for r in rows] == [(2, 1)]
 
 
+def test_coverage_keeps_no_whole_file_in_memory(spark):
+    sessions = spark.createDataFrame([(1, "Race", 2024, "Here")], SESSIONS)
+    rows = reports.feed_coverage(sessions, {
+        "drivers": _drivers(spark, [(1, 1, "Red")]),
+        "laps": _laps(spark, [(1, 1, 1, 90.0)])})
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # Below the union, the plan only reads: rows are counted in small parts.
+    counting, reading = plan.split("Union", 1)
+    assert "Aggregate" in counting and "Aggregate" not in reading
+    assert "REPARTITION_BY_NUM" in counting
+
+
 def test_degradation_separates_cars_from_tyres(spark):
     # Car 2 is slower from the start; both lose 0.1 s per lap of age.
     times = [(1, car, n, base + 0.1 * n) for car, base in ((1, 90.0), (2, 92.0))
